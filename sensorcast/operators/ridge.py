@@ -80,17 +80,32 @@ class RidgeModel:
 
 
 def _moment_aggregates(features: tuple[str, ...]) -> list[Column]:
-    x = [F.col(f).cast("double") for f in features]
-    y = F.col("label").cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.var_pop(y).alias("vy")]
-    aggs += [F.avg(xi).alias(f"m{i}") for i, xi in enumerate(x)]
-    aggs += [F.covar_pop(xi, y).alias(f"cy{i}") for i, xi in enumerate(x)]
+    """Count, sums and sums of cross-products of features and label.
+
+    Plain sums keep the aggregation buffer to one double per entry, which keeps the
+    generated aggregation code small and fast; population moments follow exactly.
+    """
+    x = [F.col(f).cast("double") for f in features] + [F.col("label").cast("double")]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(v).alias(f"s{i}") for i, v in enumerate(x)]
     for i in range(len(x)):
         for j in range(i, len(x)):
-            aggs.append(F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}"))
+            aggs.append(F.sum(x[i] * x[j]).alias(f"p{i}_{j}"))
     return aggs
 
 
+def _moments(r, k: int) -> tuple[int, np.ndarray, float, float, np.ndarray, np.ndarray]:
+    """(n, mean_x, mean_y, var_y, cov_xx, cov_xy) from one aggregated row."""
+    n = int(r["n"])
+    s = np.array([r[f"s{i}"] for i in range(k + 1)], dtype=float) / n
+    p = np.zeros((k + 1, k + 1))
+    for i in range(k + 1):
+        for j in range(i, k + 1):
+            p[i, j] = p[j, i] = r[f"p{i}_{j}"] / n
+    cov = p - np.outer(s, s)
+    return n, s[:k], float(s[k]), float(cov[k, k]), cov[:k, :k], cov[:k, k]
+
+
 def solve_ridge(
     n: int,
     mean_x: np.ndarray,
@@ -110,8 +125,10 @@ def solve_ridge(
         return [None] * k, None
     sd_y = math.sqrt(max(var_y, 0.0))
     w = np.zeros(k)
-    if sd_y > 0:
-        live = [i for i in range(k) if cov_xx[i, i] > 0]
+    if var_y > 1e-10 * max(mean_y * mean_y, 1.0):
+        # Raw-sum moments leave rounding noise on a constant feature's variance.
+        scale = np.maximum(np.abs(mean_x), 1.0) ** 2
+        live = [i for i in range(k) if cov_xx[i, i] > 1e-10 * scale[i]]
         if live:
             a = cov_xx[np.ix_(live, live)].copy()
             a[np.diag_indices_from(a)] *= 1.0 + reg_param / sd_y
@@ -138,20 +155,9 @@ def fit_horizon_models(
         if r is None or r["n"] == 0:
             models[h] = RidgeModel(h, features, (None,) * k, None, 0, spec.reg_param)
             continue
-        cov = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-        weights, intercept = solve_ridge(
-            r["n"],
-            np.array([r[f"m{i}"] for i in range(k)]),
-            r["my"],
-            r["vy"],
-            cov,
-            np.array([r[f"cy{i}"] for i in range(k)]),
-            spec.reg_param,
-        )
-        models[h] = RidgeModel(h, features, tuple(weights), intercept, int(r["n"]), spec.reg_param)
+        n, mean_x, mean_y, var_y, cov_xx, cov_xy = _moments(r, k)
+        weights, intercept = solve_ridge(n, mean_x, mean_y, var_y, cov_xx, cov_xy, spec.reg_param)
+        models[h] = RidgeModel(h, features, tuple(weights), intercept, n, spec.reg_param)
     return models
 
 
