@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from sensorcast.sources.wide import TIME_COLUMN, FileGroup, WideTable, deduplicated, node_id_from_column
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null_double():
+    return F.lit(None).cast("double")
 
 
 @dataclass(frozen=True)
@@ -77,8 +79,8 @@ def wide_to_long(
             *[
                 F.struct(
                     F.lit(p.node_id).cast("long").alias("node_id"),
-                    F.nanvl(F.col(f"s{i}"), _NULL_DOUBLE).alias("speed"),
-                    F.nanvl(F.col(f"v{i}"), _NULL_DOUBLE).alias("volume"),
+                    F.nanvl(F.col(f"s{i}"), _null_double()).alias("speed"),
+                    F.nanvl(F.col(f"v{i}"), _null_double()).alias("volume"),
                 )
                 for i, p in enumerate(nodes)
             ]

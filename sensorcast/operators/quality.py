@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sensorcast.functions.time import slot_start
 from sensorcast.sources.wide import WideTable, node_id_from_column
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null_double():
+    return F.lit(None).cast("double")
 
 
 def wide_cell_counts(spark: SparkSession, table: WideTable) -> DataFrame:
@@ -23,7 +25,7 @@ def wide_cell_counts(spark: SparkSession, table: WideTable) -> DataFrame:
         if not nodes:
             continue
         df = table.read(spark, group)
-        counts = df.agg(*[F.count(F.nanvl(F.col(f"`{c}`"), _NULL_DOUBLE)).alias(f"c{i}") for i, (c, _) in enumerate(nodes)])
+        counts = df.agg(*[F.count(F.nanvl(F.col(f"`{c}`"), _null_double())).alias(f"c{i}") for i, (c, _) in enumerate(nodes)])
         entries = F.array(*[F.struct(F.lit(n).cast("long").alias("node_id"), F.col(f"c{i}").alias("n")) for i, (_, n) in enumerate(nodes)])
         parts.append(counts.select(F.inline(entries)))
     out = parts[0]

@@ -27,13 +27,15 @@ from sensorcast.sources.static import static_attributes
 from sensorcast.sources.wide import WideTable, scan_wide
 from sensorcast.spec import DEFAULT_SPEC, FEATURE_ROW_COLUMNS, FeatureSpec
 
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null_double():
+    return F.lit(None).cast("double")
 
 
 def zero_filled(readings: DataFrame) -> DataFrame:
     """Null (or NaN) speed and volume as 0.0, the original job's null handling."""
     return readings.withColumns(
-        {c: F.coalesce(F.nanvl(F.col(c), _NULL_DOUBLE), F.lit(0.0)) for c in ("speed", "volume")}
+        {c: F.coalesce(F.nanvl(F.col(c), _null_double()), F.lit(0.0)) for c in ("speed", "volume")}
     )
 
 
