@@ -53,20 +53,21 @@ def parse_event_time(text: Column | str) -> Column:
 
     Text without an offset is read as UTC; ``Z`` or ``+HH:MM`` offsets are applied.
     A date alone means midnight.  Impossible dates and times give null, never an
-    error, and surrounding white space is rejected.
+    error, and surrounding white space is rejected.  One regular expression validates
+    the form; the parts are then cut by position, so the common case costs one match
+    and one parse.
     """
     t = _col(text)
-    date_part = F.regexp_extract(t, r"^(\d{4}-\d{2}-\d{2})", 1)
-    clock = F.coalesce(
-        F.nullif(F.regexp_extract(t, r"^\d{4}-\d{2}-\d{2}[T ](\d{2}:\d{2}:\d{2})", 1), F.lit("")),
-        F.lit("00:00:00"),
+    n = F.length(t)
+    clock = F.when(n >= 19, F.substring(t, 12, 8)).otherwise(F.lit("00:00:00"))
+    rest = F.when(n > 19, F.substring(t, 20, 100)).otherwise(F.lit(""))
+    fraction = F.when(rest.startswith("."), F.regexp_extract(rest, r"^\.(\d{1,6})", 1)).otherwise(F.lit(""))
+    offset = (
+        F.when(rest.endswith("Z"), F.lit("+00:00"))
+        .when((F.length(rest) >= 6) & F.substring(rest, -6, 1).isin("+", "-"), F.substring(rest, -6, 6))
+        .otherwise(F.lit("+00:00"))
     )
-    fraction = F.rpad(F.regexp_extract(t, r"^[^.]*\.(\d{1,6})", 1), 6, "0")
-    offset = F.coalesce(
-        F.nullif(F.regexp_replace(F.regexp_extract(t, r"(Z|[+-]\d{2}:\d{2})$", 1), "Z", "+00:00"), F.lit("")),
-        F.lit("+00:00"),
-    )
-    normalized = F.concat(date_part, F.lit(" "), clock, F.lit("."), fraction, offset)
+    normalized = F.concat(F.substring(t, 1, 10), F.lit(" "), clock, F.lit("."), F.rpad(fraction, 6, "0"), offset)
     parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     return F.when(t.rlike(ISO_TIME_PATTERN), parsed)
 

@@ -11,14 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sensorcast.sources.wide import TIME_COLUMN, FileGroup, WideTable, deduplicated, node_id_from_column
+from sensorcast.sources.wide import TIME_COLUMN, FileGroup, WideTable, deduplicated, node_id_from_column, quoted
 
 
-def _null_double():
-    return F.lit(None).cast("double")
-
 
 @dataclass(frozen=True)
 class NodePair:
@@ -69,23 +65,21 @@ def wide_to_long(
     """
     parts = []
     for sgroup, vgroup, nodes in pair_nodes(speed, volume):
-        s = _prepared(spark, speed, sgroup, "speed_wide", dedupe).select(
-            TIME_COLUMN, *[F.col(f"`{p.speed_column}`").alias(f"s{i}") for i, p in enumerate(nodes)]
+        s = _prepared(spark, speed, sgroup, "speed_wide", dedupe).selectExpr(
+            TIME_COLUMN, *[f"{quoted(p.speed_column)} AS s{i}" for i, p in enumerate(nodes)]
+        )
+        v = _prepared(spark, volume, vgroup, "volume_wide", dedupe).selectExpr(
+            TIME_COLUMN, *[f"{quoted(p.volume_column)} AS v{i}" for i, p in enumerate(nodes)]
         )
-        v = _prepared(spark, volume, vgroup, "volume_wide", dedupe).select(
-            TIME_COLUMN, *[F.col(f"`{p.volume_column}`").alias(f"v{i}") for i, p in enumerate(nodes)]
+        entries = ", ".join(
+            f"CAST({p.node_id} AS BIGINT), nanvl(s{i}, CAST(NULL AS DOUBLE)), nanvl(v{i}, CAST(NULL AS DOUBLE))"
+            for i, p in enumerate(nodes)
         )
-        entries = F.array(
-            *[
-                F.struct(
-                    F.lit(p.node_id).cast("long").alias("node_id"),
-                    F.nanvl(F.col(f"s{i}"), _null_double()).alias("speed"),
-                    F.nanvl(F.col(f"v{i}"), _null_double()).alias("volume"),
-                )
-                for i, p in enumerate(nodes)
-            ]
+        parts.append(
+            s.join(v, TIME_COLUMN, "inner").selectExpr(
+                TIME_COLUMN, f"stack({len(nodes)}, {entries}) AS (node_id, speed, volume)"
+            )
         )
-        parts.append(s.join(v, TIME_COLUMN, "inner").select(TIME_COLUMN, F.inline(entries)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -104,6 +98,6 @@ def wide_align(spark: SparkSession, speed: WideTable, volume: WideTable) -> Data
     pair_nodes(speed, volume)
     s = speed.read(spark, speed.groups[0])
     v = volume.read(spark, volume.groups[0])
-    s = s.select(TIME_COLUMN, *[F.col(f"`{c}`").alias(f"{c}_speed") for c in s.columns if c != TIME_COLUMN])
-    v = v.select(TIME_COLUMN, *[F.col(f"`{c}`").alias(f"{c}_volume") for c in v.columns if c != TIME_COLUMN])
+    s = s.selectExpr(TIME_COLUMN, *[f"{quoted(c)} AS {quoted(c + '_speed')}" for c in s.columns if c != TIME_COLUMN])
+    v = v.selectExpr(TIME_COLUMN, *[f"{quoted(c)} AS {quoted(c + '_volume')}" for c in v.columns if c != TIME_COLUMN])
     return s.join(v, TIME_COLUMN, "inner")

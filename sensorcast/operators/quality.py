@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.functions.time import slot_start
-from sensorcast.sources.wide import WideTable, node_id_from_column
+from sensorcast.sources.wide import WideTable, node_id_from_column, quoted
 
 
-def _null_double():
-    return F.lit(None).cast("double")
-
 
 def wide_cell_counts(spark: SparkSession, table: WideTable) -> DataFrame:
     """node_id and n = non-null, non-NaN cells of each integer-named node column.
@@ -25,9 +22,11 @@ def wide_cell_counts(spark: SparkSession, table: WideTable) -> DataFrame:
         if not nodes:
             continue
         df = table.read(spark, group)
-        counts = df.agg(*[F.count(F.nanvl(F.col(f"`{c}`"), _null_double())).alias(f"c{i}") for i, (c, _) in enumerate(nodes)])
-        entries = F.array(*[F.struct(F.lit(n).cast("long").alias("node_id"), F.col(f"c{i}").alias("n")) for i, (_, n) in enumerate(nodes)])
-        parts.append(counts.select(F.inline(entries)))
+        counts = df.selectExpr(
+            *[f"count(nanvl({quoted(c)}, CAST(NULL AS DOUBLE))) AS c{i}" for i, (c, _) in enumerate(nodes)]
+        )
+        entries = ", ".join(f"CAST({n} AS BIGINT), c{i}" for i, (_, n) in enumerate(nodes))
+        parts.append(counts.selectExpr(f"stack({len(nodes)}, {entries}) AS (node_id, n)"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

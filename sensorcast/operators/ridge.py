@@ -41,10 +41,8 @@ class RidgeModel:
         """intercept + sum(weight * feature); null if a feature is null or the sum NaN."""
         if self.intercept is None or any(w is None for w in self.weights):
             return F.lit(None).cast("double")
-        total = F.lit(float(self.intercept))
-        for name, w in zip(self.features, self.weights):
-            total = total + F.lit(float(w)) * F.col(name).cast("double")
-        return F.nanvl(total, F.lit(None).cast("double"))
+        terms = " + ".join(f"{float(w)!r}D * CAST(`{name}` AS DOUBLE)" for name, w in zip(self.features, self.weights))
+        return F.expr(f"nanvl({float(self.intercept)!r}D + {terms}, CAST(NULL AS DOUBLE))")
 
     def weight_rows(self) -> list[tuple[str, float | None]]:
         return list(zip(self.features, self.weights)) + [("intercept", self.intercept)]
@@ -84,13 +82,14 @@ def _moment_aggregates(features: tuple[str, ...]) -> list[Column]:
 
     Plain sums keep the aggregation buffer to one double per entry, which keeps the
     generated aggregation code small and fast; population moments follow exactly.
+    Written as SQL text: ~90 expressions parse in one call each.
     """
-    x = [F.col(f).cast("double") for f in features] + [F.col("label").cast("double")]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(v).alias(f"s{i}") for i, v in enumerate(x)]
+    x = [f"CAST(`{f}` AS DOUBLE)" for f in features] + ["CAST(label AS DOUBLE)"]
+    aggs = [F.expr("count(1)").alias("n")]
+    aggs += [F.expr(f"sum({v})").alias(f"s{i}") for i, v in enumerate(x)]
     for i in range(len(x)):
         for j in range(i, len(x)):
-            aggs.append(F.sum(x[i] * x[j]).alias(f"p{i}_{j}"))
+            aggs.append(F.expr(f"sum({x[i]} * {x[j]})").alias(f"p{i}_{j}"))
     return aggs
 
 

@@ -110,7 +110,13 @@ class MessageLogs:
         return frame.where(F.col("n_earlier") >= self.spec.window).select(*STREAM_FEATURE_COLUMNS)
 
     def skipped_pairs(self) -> DataFrame:
-        return skipped_pairs(all_pairs(self.speed(), self.volume()), self.taken_info())
+        """Pairs the stream state skips.  The first pair of each (node, slot) is taken
+        from the pair join itself (earliest speed and volume message), so both logs are
+        decoded and shuffled once; the join output is already partitioned and sorted on
+        (node_id, slot), so the reduction needs no further exchange or sort."""
+        pairs = all_pairs(self.speed(), self.volume())
+        firsts = pairs.groupBy("node_id", "slot").agg(F.min("s_key").alias("s_key"), F.min("v_key").alias("v_key"))
+        return skipped_pairs(pairs, with_taken(firsts))
 
     def node_state(self) -> DataFrame:
         """Per node: last taken slot and up to 12 latest taken speeds, newest first."""

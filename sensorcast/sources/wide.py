@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TIME_COLUMN = "timestamp"
@@ -86,8 +86,20 @@ def wide_columns(spark: SparkSession, table: WideTable) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, node_id long, position int")
 
 
-def _row_struct(columns: tuple[str, ...]) -> Column:
-    return F.struct(*[F.col(f"`{c}`") for c in columns])
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _row_struct_sql(columns: tuple[str, ...]) -> str:
+    # Wide tables have hundreds of columns: expressions over all of them are written
+    # as one SQL string, which Spark parses in one call instead of one per column.
+    return "struct(" + ", ".join(quoted(c) for c in columns) + ")"
 
 
 def deduplicated(df: DataFrame, table_name: str) -> DataFrame:
@@ -97,14 +109,11 @@ def deduplicated(df: DataFrame, table_name: str) -> DataFrame:
     is one aggregation with map-side combine; a conflict raises when the rows are read.
     """
     cols = tuple(c for c in df.columns if c != TIME_COLUMN)
-    agg = df.groupBy(TIME_COLUMN).agg(F.min(_row_struct(cols)).alias("_lo"), F.max(_row_struct(cols)).alias("_hi"))
-    message = F.concat(
-        F.lit(f"{table_name}: differing rows for time step "), F.col(TIME_COLUMN).cast("string")
-    )
-    row = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(F.raise_error(message))
-    return agg.select(TIME_COLUMN, row.alias("_row")).select(
-        TIME_COLUMN, *[F.col(f"_row.`{c}`").alias(c) for c in cols]
-    )
+    row = _row_struct_sql(cols)
+    agg = df.groupBy(TIME_COLUMN).agg(F.expr(f"min({row})").alias("_lo"), F.expr(f"max({row})").alias("_hi"))
+    message = sql_string(f"{table_name}: differing rows for time step ")
+    checked = f"CASE WHEN _lo <=> _hi THEN _lo ELSE raise_error(concat({message}, CAST({TIME_COLUMN} AS STRING))) END AS _row"
+    return agg.selectExpr(TIME_COLUMN, checked).selectExpr(TIME_COLUMN, "_row.*")
 
 
 def duplicate_steps(spark: SparkSession, table: WideTable, table_name: str) -> DataFrame:
@@ -116,13 +125,13 @@ def duplicate_steps(spark: SparkSession, table: WideTable, table_name: str) -> D
     parts = []
     for group in table.groups:
         df = table.read(spark, group)
-        cols = group.value_columns
+        row = _row_struct_sql(group.value_columns)
         per_file = (
             df.select("*", F.col("_metadata.file_path").alias("_file"))
             .groupBy("_file", TIME_COLUMN)
             .agg(
                 F.count(F.lit(1)).alias("copies"),
-                F.min(_row_struct(cols)).eqNullSafe(F.max(_row_struct(cols))).alias("identical"),
+                F.expr(f"min({row}) <=> max({row})").alias("identical"),
             )
             .where(F.col("copies") >= 2)
         )

@@ -18,11 +18,13 @@ def subscribe(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to one measure topic from ``starting_offsets`` (latest by default).
 
     ``max_offsets_per_trigger`` bounds each micro-batch, which bounds what one node's
-    state function receives at once.  Needs the Spark Kafka connector on the classpath.
+    state function receives at once; ``min_partitions`` splits topic partitions into
+    more tasks so decoding uses the cluster.  Needs the Spark Kafka connector.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -32,6 +34,8 @@ def subscribe(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
@@ -40,15 +44,18 @@ def replay_files(
     folder: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Stream message records from Parquet files in ``folder`` (optionally one glob).
 
     Files are taken in modification-time order; ``max_files_per_trigger`` cuts the
-    replay into several micro-batches.
+    replay into several micro-batches.  ``spread`` round-robins each micro-batch over
+    that many tasks before decoding, for archives packed into few large row groups.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread) if spread else stream

@@ -13,7 +13,6 @@ slot order within each micro-batch and never skipped.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,21 +29,22 @@ STATE_OUTPUT = (
 )
 STATE_SCHEMA = "last_slot long, speeds array<double>"
 
-_ORDER = ["a_us", "a_rank", "a_part", "a_off", "slot", "o_us", "o_rank", "o_part", "o_off"]
-_OUT_COLUMNS = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
-
-
 def node_state_function(spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = True):
-    """The function for ``groupBy("node_id").applyInPandasWithState``."""
+    """The function for ``groupBy("node_id").applyInPandasWithState``.
+
+    Self-contained (helpers and constants live in the closure), so it ships to
+    executors by value and needs nothing but pandas there.
+    """
     window, short, long_ = spec.window, spec.short_lag, spec.long_lag
+    order = ["a_us", "a_rank", "a_part", "a_off", "slot", "o_us", "o_rank", "o_part", "o_off"] if skip_stale else ["slot"]
+    out_columns = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
+
+    def missing(v) -> bool:
+        return v is None or v != v
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(_ORDER if skip_stale else ["slot"], kind="mergesort")
+        pdf = pdf.sort_values(order, kind="mergesort")
         if state.exists:
             last_slot, held = state.get
             held = list(held or [])
@@ -56,11 +56,11 @@ def node_state_function(spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = Tru
                 continue
             if len(held) >= window:
                 recent = held[:window]
-                mean = None if any(_missing(v) for v in recent) else sum(recent) / window
+                mean = None if any(missing(v) for v in recent) else sum(recent) / window
                 out.append((key[0], slot, speed, volume, held[short - 1], held[long_ - 1], mean))
-            held = ([None if _missing(speed) else float(speed)] + held)[:window]
+            held = ([None if missing(speed) else float(speed)] + held)[:window]
             last_slot = slot if last_slot is None else max(last_slot, slot)
         state.update((last_slot, held))
-        yield pd.DataFrame(out, columns=_OUT_COLUMNS)
+        yield pd.DataFrame(out, columns=out_columns)
 
     return step
