@@ -1,0 +1,27 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the input tables as views named speed_wide, volume_wide,
+node_static, speed_msgs and volume_msgs.  The files sit beside the code of the job
+they describe; the test suite runs them and compares the results with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+REFERENCE_SQL_FILES = {
+    "feature_table": "plans/feature_table.sql",
+    "static_row_ids": "sources/static_row_ids.sql",
+    "wide_duplicate_steps": "sources/wide_duplicate_steps.sql",
+    "calendar_features": "operators/calendar_features.sql",
+    "resent_messages": "operators/resent_messages.sql",
+    "reading_gaps": "operators/reading_gaps.sql",
+    "node_coverage": "operators/node_coverage.sql",
+}
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to SQL text."""
+    return {name: (_ROOT / rel).read_text() for name, rel in REFERENCE_SQL_FILES.items()}
