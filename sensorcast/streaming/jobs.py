@@ -23,7 +23,7 @@ from sensorcast.streaming.pipeline import (
     enrich,
 )
 from sensorcast.streaming.pipeline import stream_features as _stream_features
-from sensorcast.streaming.sinks import OUTPUT_TOPIC, publish_files
+from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic_folder, publish_files
 from sensorcast.streaming.sources import replay_files
 from sensorcast.tables import Tables
 
@@ -93,7 +93,9 @@ def publish_forecasts(
     checkpoint: str,
     watermark: str | None = None,
 ) -> None:
-    """Run the forecaster over all available messages into the topic folder."""
+    """Run the forecaster over all available messages into the topic folder,
+    creating the topic (3 partitions) first when it is missing."""
+    ensure_topic_folder(topic_folder, partitions=3)
     q = publish_files(
         encoded_forecast_stream(spark, inputs, model, DEFAULT_SPEC, watermark),
         topic_folder,
