@@ -11,7 +11,8 @@ from sensorcast.sources.wide import WideTable, node_id_from_column, quoted
 
 
 def wide_cell_counts(spark: SparkSession, table: WideTable) -> DataFrame:
-    """node_id and n = non-null, non-NaN cells of each integer-named node column.
+    """node_id and n = non-null cells of each integer-named node column (a NaN cell
+    is a present, failed reading and counts).
 
     One aggregation per file layout producing a single row, unpivoted afterwards.
     """
@@ -23,7 +24,7 @@ def wide_cell_counts(spark: SparkSession, table: WideTable) -> DataFrame:
             continue
         df = table.read(spark, group)
         counts = df.selectExpr(
-            *[f"count(nanvl({quoted(c)}, CAST(NULL AS DOUBLE))) AS c{i}" for i, (c, _) in enumerate(nodes)]
+            *[f"count({quoted(c)}) AS c{i}" for i, (c, _) in enumerate(nodes)]
         )
         entries = ", ".join(f"CAST({n} AS BIGINT), c{i}" for i, (_, n) in enumerate(nodes))
         parts.append(counts.selectExpr(f"stack({len(nodes)}, {entries}) AS (node_id, n)"))

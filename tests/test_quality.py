@@ -53,4 +53,4 @@ def test_unknown_nodes_per_source(spark, tmp_path):
         "speed_msgs": quality.message_counts(decode(read_log(spark, log))),
     }
     got = {(r.source, r.node_id): r.n for r in quality.unknown_nodes(sources, static_row_ids(spark, static)).collect()}
-    assert got == {("speed_wide", 7): 2, ("speed_wide", 9000000000001): 0, ("speed_msgs", 7): 3}
+    assert got == {("speed_wide", 7): 2, ("speed_wide", 9000000000001): 3, ("speed_msgs", 7): 3}
