@@ -19,7 +19,7 @@ from sensorcast.operators.encode import encode_forecasts as _encode_forecasts
 from sensorcast.operators.encode import encode_wide, first_messages_of
 from sensorcast.operators.features import add_calendar, reading_gaps as _reading_gaps, sequence_frame
 from sensorcast.operators.labels import horizon_labels as _horizon_labels
-from sensorcast.operators.labels import is_train
+from sensorcast.operators.labels import complete, is_train
 from sensorcast.operators.ridge import RidgeModel, weights_frame
 from sensorcast.plans.batch import (
     Forecaster,
@@ -32,7 +32,7 @@ from sensorcast.plans.batch import (
 )
 from sensorcast.plans.messages import MessageLogs, score_stream_rows
 from sensorcast.session import run_folder
-from sensorcast.sources.messages import decode, payload, quarantine, read_log
+from sensorcast.sources.messages import decode, parsed_payloads, quarantine, read_log
 from sensorcast.sources.static import static_attributes, static_row_ids as _static_row_ids
 from sensorcast.sources.wide import duplicate_steps, node_id_from_column, scan_wide, wide_columns
 from sensorcast.spec import DEFAULT_SPEC, FEATURES, STATIC_ATTRIBUTES
@@ -201,8 +201,6 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 model features as an ordered array, with a completeness flag."""
-    from sensorcast.operators.labels import complete
-
     rows = _forecaster(spark, data_dir).features()
     return rows.select(
         "node_id",
@@ -309,17 +307,15 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_event_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct message time texts of speed_msgs and the instants they parse to."""
-    p = read_log(spark, Tables.under(data_dir).speed_msgs).select(payload("value").alias("p"))
-    texts = p.where(F.col("p").isNotNull() & F.col("p._corrupt").isNull()).select(F.col("p.timestamp").alias("ts_text"))
-    texts = texts.where(F.col("ts_text").isNotNull()).distinct()
+    p = parsed_payloads(read_log(spark, Tables.under(data_dir).speed_msgs))
+    texts = p.select(F.col("payload.timestamp").alias("ts_text")).where(F.col("ts_text").isNotNull()).distinct()
     return texts.select("ts_text", parse_event_time("ts_text").alias("event_ts"))
 
 
 def parse_node_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct node name texts of speed_msgs and their numeric ids."""
-    p = read_log(spark, Tables.under(data_dir).speed_msgs).select(payload("value").alias("p"))
-    texts = p.where(F.col("p").isNotNull() & F.col("p._corrupt").isNull()).select(F.col("p.node_id").alias("node_text"))
-    texts = texts.where(F.col("node_text").isNotNull()).distinct()
+    p = parsed_payloads(read_log(spark, Tables.under(data_dir).speed_msgs))
+    texts = p.select(F.col("payload.node_id").alias("node_text")).where(F.col("node_text").isNotNull()).distinct()
     return texts.select("node_text", parse_node_id("node_text").alias("node_id"))
 
 

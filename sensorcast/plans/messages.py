@@ -23,7 +23,7 @@ from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.batch import Forecaster
 from sensorcast.sources.messages import read_log
 from sensorcast.sources.static import static_attributes
-from sensorcast.spec import DEFAULT_SPEC, FEATURE_ROW_COLUMNS, STATIC_ATTRIBUTES, FeatureSpec
+from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
 
 STREAM_FEATURE_COLUMNS = (
     "node_id",
@@ -151,4 +151,4 @@ class MessageLogs:
         return self
 
 
-__all__ = ["FEATURE_ROW_COLUMNS", "MessageLogs", "STATIC_ATTRIBUTES", "STREAM_FEATURE_COLUMNS", "score_stream_rows"]
+__all__ = ["MessageLogs", "STREAM_FEATURE_COLUMNS", "score_stream_rows"]

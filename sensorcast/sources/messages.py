@@ -38,15 +38,27 @@ def payload(value: Column | str = "value") -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+    """Round-robin a scan held in fewer files than the cluster has cores.
 
-    A log packed into one Parquet row group is read by one task; decoding is the
-    CPU-heavy step, so coarse input is spread before it.  Input already split into at
-    least as many partitions as cores (the normal case for large logs) is untouched,
+    A log packed into a few large Parquet row groups is read by a few tasks;
+    decoding is the CPU-heavy step, so such input is spread before it.  Logs held in
+    at least as many files as cores (the normal case for large logs) are untouched,
     so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+
+
+def _json_ok() -> Column:
+    p = F.col("_p")
+    return F.col("value").isNotNull() & F.col("_utf8") & p.isNotNull() & p["_corrupt"].isNull()
+
+
+def parsed_payloads(raw: DataFrame) -> DataFrame:
+    """Messages whose value is a UTF-8 JSON object, with the parsed fields as text in
+    column ``payload`` (timestamp, node_id, value)."""
+    parsed = raw.withColumns({"_p": payload("value"), "_utf8": F.is_valid_utf8(F.col("value").cast("string"))})
+    return parsed.where(_json_ok()).select(F.col("_p").alias("payload"))
 
 
 def with_decoded(raw: DataFrame) -> DataFrame:
@@ -60,10 +72,9 @@ def with_decoded(raw: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = raw.withColumns({"_p": payload("value"), "_utf8": F.is_valid_utf8(text)})
     p = F.col("_p")
-    json_ok = F.col("value").isNotNull() & F.col("_utf8") & p.isNotNull() & p["_corrupt"].isNull()
     fields = parsed.withColumns(
         {
-            "_ok": json_ok,
+            "_ok": _json_ok(),
             "_node": parse_node_id(p["node_id"]),
             "_ts": parse_event_time(p["timestamp"]),
             "_reading": F.nanvl(p["value"].try_cast("double"), F.lit(None).cast("double")),
