@@ -21,6 +21,8 @@ from sensorcast.streaming.pipeline import (
     decode_stream,
     encoded_forecast_stream,
     enrich,
+    held_state,
+    node_features,
 )
 from sensorcast.streaming.pipeline import stream_features as _stream_features
 from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic_folder, publish_files
@@ -150,6 +152,21 @@ def stream_features(spark: SparkSession, data_dir: str, skip_stale: bool = True)
     return run_available(rows, spark, "stream_features" if skip_stale else "stream_features_reference")
 
 
+def node_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's feature state after the stream consumed both logs, read back from
+    the stream's checkpoint: last taken slot and up to 12 most recent speeds."""
+    run = run_folder(spark, "node_state_snapshot")
+    q = (
+        node_features(_pairs(spark, data_dir))
+        .writeStream.format("noop")
+        .option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return held_state(spark, f"{run}/checkpoint")
+
+
 def stream_features_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream features with the original semantics: slot order per micro-batch, no skipping."""
     return stream_features(spark, data_dir, skip_stale=False)

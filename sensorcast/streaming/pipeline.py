@@ -96,6 +96,21 @@ def stream_features(pairs: DataFrame, static: DataFrame, spec: FeatureSpec = DEF
     return enrich(node_features(pairs, spec, skip_stale), static).select(*STREAM_FEATURE_COLUMNS)
 
 
+def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The per-node state a feature stream left in its checkpoint (latest batch):
+    node_id, last_slot, last_speeds (newest first, at most ``window``)."""
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = meta.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
+    if op is None:
+        raise ValueError(f"no per-node feature state in checkpoint {checkpoint!r}")
+    state = spark.read.format("statestore").option("operatorId", op["operatorId"]).load(checkpoint)
+    return state.select(
+        F.col("key.node_id").alias("node_id"),
+        F.timestamp_seconds(F.col("value.groupState.last_slot")).alias("last_slot"),
+        F.col("value.groupState.speeds").alias("last_speeds"),
+    )
+
+
 @dataclass(frozen=True)
 class StreamInputs:
     """The two raw message streams and the static table path."""
@@ -131,6 +146,7 @@ def encoded_forecast_stream(
 
 
 __all__ = [
+    "held_state",
     "StreamInputs",
     "align_stream",
     "decode_stream",

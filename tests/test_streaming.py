@@ -14,7 +14,7 @@ from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import FEATURES
 from sensorcast.streaming.jobs import decoded_forecasts, publish_forecasts, run_available, topic_rows
-from sensorcast.streaming.pipeline import StreamInputs, align_stream, decode_stream, stream_features
+from sensorcast.streaming.pipeline import StreamInputs, align_stream, decode_stream, held_state, node_features, stream_features
 from sensorcast.streaming.sinks import ensure_topic_folder
 from sensorcast.streaming.sources import replay_files
 from tests.helpers import write_log, write_static
@@ -99,3 +99,22 @@ def test_watermarked_pairing_bounds_state(spark, staged):
     pairs = align_stream(decode_stream(s, "speed"), decode_stream(v, "volume"), watermark="1 hour")
     rows = run_available(pairs.select("node_id", "event_ts", "speed", "volume"), spark, "test_wm").collect()
     assert len(rows) > 100
+
+
+def test_state_read_back_equals_batch_state(spark, staged):
+    root, full, st, _ = staged
+    s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
+    v = replay_files(spark, os.path.join(full, "volume_msgs.parquet"))
+    ckpt = os.path.join(root, "state_ckpt")
+    q = (
+        node_features(align_stream(decode_stream(s, "speed"), decode_stream(v, "volume")))
+        .writeStream.format("noop")
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in held_state(spark, ckpt).collect()}
+    logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
+    want = {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in logs.node_state().collect()}
+    assert got == want and len(got) == 4
