@@ -22,7 +22,8 @@ from sensorcast.streaming.pipeline import (
     encoded_forecast_stream,
     enrich,
     held_state,
-    node_features,
+    message_features,
+    message_stream_features,
 )
 from sensorcast.streaming.pipeline import stream_features as _stream_features
 from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic_folder, publish_files
@@ -145,19 +146,24 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_available(rows, spark, "stream_enrich")
 
 
-def stream_features(spark: SparkSession, data_dir: str, skip_stale: bool = True) -> DataFrame:
-    """Lag and trailing-hour features from per-node stream state."""
+def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag and trailing-hour features from per-node stream state (pairing inside the
+    state, so no join state is kept)."""
     t = Tables.under(data_dir)
-    rows = _stream_features(_pairs(spark, data_dir), static_attributes(spark, t.node_static), DEFAULT_SPEC, skip_stale)
-    return run_available(rows, spark, "stream_features" if skip_stale else "stream_features_reference")
+    i = _inputs(spark, data_dir)
+    rows = message_stream_features(
+        decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"), static_attributes(spark, t.node_static)
+    )
+    return run_available(rows, spark, "stream_features")
 
 
 def node_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's feature state after the stream consumed both logs, read back from
     the stream's checkpoint: last taken slot and up to 12 most recent speeds."""
     run = run_folder(spark, "node_state_snapshot")
+    i = _inputs(spark, data_dir)
     q = (
-        node_features(_pairs(spark, data_dir))
+        message_features(decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"))
         .writeStream.format("noop")
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
@@ -168,8 +174,11 @@ def node_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_features_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream features with the original semantics: slot order per micro-batch, no skipping."""
-    return stream_features(spark, data_dir, skip_stale=False)
+    """Stream features with the original semantics: slot order per micro-batch, no
+    skipping, join state kept forever."""
+    t = Tables.under(data_dir)
+    rows = _stream_features(_pairs(spark, data_dir), static_attributes(spark, t.node_static), DEFAULT_SPEC, skip_stale=False)
+    return run_available(rows, spark, "stream_features_reference")
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,13 @@ from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import STREAM_FEATURE_COLUMNS, score_stream_rows
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
-from sensorcast.streaming.state import STATE_OUTPUT, STATE_SCHEMA, node_state_function
+from sensorcast.streaming.state import (
+    MESSAGE_STATE_SCHEMA,
+    STATE_OUTPUT,
+    STATE_SCHEMA,
+    node_message_state_function,
+    node_state_function,
+)
 
 
 def decode_stream(raw: DataFrame, measure: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -84,18 +90,54 @@ def node_features(pairs: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, skip_stale
             node_state_function(spec, skip_stale), STATE_OUTPUT, STATE_SCHEMA, "append", "NoTimeout"
         )
     )
-    nan_null = {c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in ("lag1_speed", "lag6_speed", "rolling_mean_1h_speed", "speed", "volume")}
+    return _finish_features(out)
+
+
+def _finish_features(out: DataFrame) -> DataFrame:
+    nan_null = {
+        c: F.nanvl(F.col(c), F.lit(None).cast("double"))
+        for c in ("lag1_speed", "lag6_speed", "rolling_mean_1h_speed", "speed", "volume")
+    }
     return out.withColumns(nan_null).select(
         "node_id", F.timestamp_seconds("slot").alias("event_ts"), "speed", "volume", "lag1_speed", "lag6_speed",
         "rolling_mean_1h_speed",
     )
 
 
+def message_features(speed: DataFrame, volume: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per-node features straight from the two decoded message streams.
+
+    Same rows as :func:`node_features` over :func:`align_stream` pairs, but pairing and
+    the skip rule share one per-node state, so no join state is kept: a node holds
+    its recent speeds and the first pending message per measure of newer slots.
+    """
+    def shape(df: DataFrame) -> DataFrame:
+        return df.select(
+            "node_id", "slot", "rank", "reading",
+            F.unix_micros(F.col("key.arrival")).alias("a_us"),
+            F.col("key.partition").alias("a_part"),
+            F.col("key.offset").alias("a_off"),
+        )
+
+    out = (
+        shape(speed)
+        .unionByName(shape(volume))
+        .groupBy("node_id")
+        .applyInPandasWithState(node_message_state_function(spec), STATE_OUTPUT, MESSAGE_STATE_SCHEMA, "append", "NoTimeout")
+    )
+    return _finish_features(out)
+
+
 def stream_features(pairs: DataFrame, static: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = True) -> DataFrame:
     """Feature rows in the 13-column stream shape (attributes joined after the state)."""
     return enrich(node_features(pairs, spec, skip_stale), static).select(*STREAM_FEATURE_COLUMNS)
 
 
+def message_stream_features(speed: DataFrame, volume: DataFrame, static: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Feature rows from decoded message streams via :func:`message_features`."""
+    return enrich(message_features(speed, volume, spec), static).select(*STREAM_FEATURE_COLUMNS)
+
+
 def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The per-node state a feature stream left in its checkpoint (latest batch):
     node_id, last_slot, last_speeds (newest first, at most ``window``)."""
@@ -129,8 +171,12 @@ def forecast_stream(
     skip_stale: bool = True,
 ) -> DataFrame:
     """node_id, ts_now, ts_plus_5m, pred_speed_5m for every feature row of the stream."""
-    pairs = align_stream(decode_stream(inputs.speed, "speed", spec), decode_stream(inputs.volume, "volume", spec), watermark)
-    features = stream_features(pairs, static_attributes(spark, inputs.static_path), spec, skip_stale)
+    speed, volume = decode_stream(inputs.speed, "speed", spec), decode_stream(inputs.volume, "volume", spec)
+    static = static_attributes(spark, inputs.static_path)
+    if skip_stale and watermark is None:
+        features = message_stream_features(speed, volume, static, spec)
+    else:
+        features = stream_features(align_stream(speed, volume, watermark), static, spec, skip_stale)
     return score_stream_rows(features, model, spec.step_seconds)
 
 
@@ -147,6 +193,8 @@ def encoded_forecast_stream(
 
 __all__ = [
     "held_state",
+    "message_features",
+    "message_stream_features",
     "StreamInputs",
     "align_stream",
     "decode_stream",

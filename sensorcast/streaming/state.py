@@ -64,3 +64,73 @@ def node_state_function(spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = Tru
         yield pd.DataFrame(out, columns=out_columns)
 
     return step
+
+
+MESSAGE_STATE_INPUT = "node_id long, slot long, rank int, reading double, a_us long, a_part int, a_off long"
+MESSAGE_STATE_SCHEMA = (
+    "last_slot long, speeds array<double>, pending_slots array<long>, pending_ranks array<int>, pending_values array<double>"
+)
+
+
+def node_message_state_function(spec: FeatureSpec = DEFAULT_SPEC):
+    """Per-node state over single messages (both measures), pairing included.
+
+    Messages are taken in arrival order (arrival time, speed before volume,
+    partition, offset).  A message for a slot at or before the node's last taken slot
+    can only ever form skipped pairs, so it is dropped.  Otherwise, if the other
+    measure's first message for that slot is pending, the pair (the slot's first
+    pair) is taken; else the message is kept pending when it is its measure's first
+    for the slot.  Taking a slot discards pending entries at or before it.
+
+    The output equals pairing every message (a stream-stream join) followed by
+    :func:`node_state_function`, but the state is bounded: the held speeds plus the
+    pending first messages of slots newer than the last taken one.
+    """
+    window, short, long_ = spec.window, spec.short_lag, spec.long_lag
+    order = ["a_us", "rank", "a_part", "a_off"]
+    out_columns = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
+    absent = object()
+
+    def missing(v) -> bool:
+        return v is None or v != v
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
+        if state.exists:
+            last_slot, held, p_slots, p_ranks, p_values = state.get
+            held = list(held or [])
+            pending: dict[int, list] = {}
+            for s, r, v in zip(p_slots or [], p_ranks or [], p_values or []):
+                pending.setdefault(s, [absent, absent])[r] = v
+        else:
+            last_slot, held, pending = None, [], {}
+        out = []
+        for slot, rank, reading in zip(pdf["slot"].tolist(), pdf["rank"].tolist(), pdf["reading"].tolist()):
+            if last_slot is not None and slot <= last_slot:
+                continue
+            value = None if missing(reading) else float(reading)
+            entry = pending.setdefault(slot, [absent, absent])
+            other = entry[1 - rank]
+            if other is absent:
+                if entry[rank] is absent:
+                    entry[rank] = value
+                continue
+            speed, volume = (value, other) if rank == 0 else (other, value)
+            if len(held) >= window:
+                recent = held[:window]
+                mean = None if any(missing(v) for v in recent) else sum(recent) / window
+                out.append((key[0], slot, speed, volume, held[short - 1], held[long_ - 1], mean))
+            held = [speed] + held[: window - 1]
+            last_slot = slot
+            pending = {s: e for s, e in pending.items() if s > slot}
+        slots, ranks, values = [], [], []
+        for s, entry in sorted(pending.items()):
+            for r in (0, 1):
+                if entry[r] is not absent:
+                    slots.append(s)
+                    ranks.append(r)
+                    values.append(entry[r])
+        state.update((last_slot, held, slots, ranks, values))
+        yield pd.DataFrame(out, columns=out_columns)
+
+    return step

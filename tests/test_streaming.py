@@ -14,7 +14,15 @@ from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import FEATURES
 from sensorcast.streaming.jobs import decoded_forecasts, publish_forecasts, run_available, topic_rows
-from sensorcast.streaming.pipeline import StreamInputs, align_stream, decode_stream, held_state, node_features, stream_features
+from sensorcast.streaming.pipeline import (
+    StreamInputs,
+    align_stream,
+    decode_stream,
+    held_state,
+    message_features,
+    node_features,
+    stream_features,
+)
 from sensorcast.streaming.sinks import ensure_topic_folder
 from sensorcast.streaming.sources import replay_files
 from tests.helpers import write_log, write_static
@@ -118,3 +126,28 @@ def test_state_read_back_equals_batch_state(spark, staged):
     logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
     want = {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in logs.node_state().collect()}
     assert got == want and len(got) == 4
+
+
+def test_message_state_equals_pair_state(spark, staged):
+    """Pairing inside the node state gives the pair join's rows and state."""
+    root, full, st, _ = staged
+    s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
+    v = replay_files(spark, os.path.join(full, "volume_msgs.parquet"))
+    ckpt = os.path.join(root, "msg_state_ckpt")
+    out = os.path.join(root, "msg_state_out")
+    q = (
+        message_features(decode_stream(s, "speed"), decode_stream(v, "volume"))
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", ckpt)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
+    cols = ["node_id", "event_ts", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
+    got = sorted(tuple(_norm(x) if isinstance(x, float) or x is None else x for x in r) for r in spark.read.parquet(out).select(*cols).collect())
+    want = sorted(tuple(_norm(x) if isinstance(x, float) or x is None else x for x in r) for r in logs.stream_features().select(*cols).collect())
+    assert got == want
+    state = {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in held_state(spark, ckpt).collect()}
+    assert state == {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in logs.node_state().collect()}
