@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Oracle SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the input tables as views named speed_wide, volume_wide,
 node_static, speed_msgs and volume_msgs.  The files sit beside the code of the job
@@ -11,7 +11,7 @@ from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
 
-REFERENCE_SQL_FILES = {
+ORACLE_SQL_FILES = {
     "feature_table": "plans/feature_table.sql",
     "static_row_ids": "sources/static_row_ids.sql",
     "wide_duplicate_steps": "sources/wide_duplicate_steps.sql",
@@ -22,6 +22,6 @@ REFERENCE_SQL_FILES = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def oracle_statements() -> dict[str, str]:
     """Job name to SQL text."""
-    return {name: (_ROOT / rel).read_text() for name, rel in REFERENCE_SQL_FILES.items()}
+    return {name: (_ROOT / rel).read_text() for name, rel in ORACLE_SQL_FILES.items()}

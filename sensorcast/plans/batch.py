@@ -33,7 +33,7 @@ def _null_double():
 
 
 def zero_filled(readings: DataFrame) -> DataFrame:
-    """Null (or NaN) speed and volume as 0.0, the original job's null handling."""
+    """Null (or NaN) speed and volume as 0.0 (zero-fill null handling)."""
     return readings.withColumns(
         {c: F.coalesce(F.nanvl(F.col(c), _null_double()), F.lit(0.0)) for c in ("speed", "volume")}
     )

@@ -173,12 +173,12 @@ def node_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_state(spark, f"{run}/checkpoint")
 
 
-def stream_features_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream features with the original semantics: slot order per micro-batch, no
-    skipping, join state kept forever."""
+def stream_features_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream features with per-batch semantics: slot order within each micro-batch,
+    no skipping, join state kept forever (results depend on batch boundaries)."""
     t = Tables.under(data_dir)
     rows = _stream_features(_pairs(spark, data_dir), static_attributes(spark, t.node_static), DEFAULT_SPEC, skip_stale=False)
-    return run_available(rows, spark, "stream_features_reference")
+    return run_available(rows, spark, "stream_features_per_batch")
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ taken slot is skipped.  Otherwise, once the node holds ``window`` speeds, a feat
 row is emitted from them; then the pair's speed (null included) joins the held speeds.
 Taking rows in this order makes the result independent of micro-batch boundaries.
 
-The reference behaviour is available with ``skip_stale=False``: rows are taken in
+Per-batch behaviour is available with ``skip_stale=False``: rows are taken in
 slot order within each micro-batch and never skipped.
 """
 

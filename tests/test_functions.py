@@ -18,6 +18,7 @@ from sensorcast.functions import (
 )
 from tests.helpers import utc
 
+# Made-up message time texts, including deliberately malformed ones.
 TIME_CASES = [
     ("2025-03-10T06:00:00", utc(2025, 3, 10, 6)),
     ("2025-03-10 06:00:00.5", utc(2025, 3, 10, 6, 0, 0, 500000)),

@@ -1,5 +1,5 @@
 """The streaming forecaster against the batch definition: several micro-batches,
-a restart from the checkpoint, and the reference mode."""
+a restart from the checkpoint, and the per-batch mode."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ def test_stream_equals_batch_across_batches_and_restart(spark, staged):
     assert len(got) > 50 and any(r.pred_speed_5m is None for r in got)
 
 
-def test_stream_features_reference_mode_runs(spark, staged):
+def test_stream_features_per_batch_mode_runs(spark, staged):
     root, full, st, _ = staged
     s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
     v = replay_files(spark, os.path.join(full, "volume_msgs.parquet"))
