@@ -8,7 +8,7 @@ of Spark relations grows with the number of distinct layouts, not with file coun
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ class FileGroup:
 
     columns: tuple[str, ...]
     files: tuple[str, ...]
+    # The scan already made while discovering the layout, reused when reading.
+    frame: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
     def value_columns(self) -> tuple[str, ...]:
@@ -47,7 +49,7 @@ class WideTable:
     groups: tuple[FileGroup, ...]
 
     def read(self, spark: SparkSession, group: FileGroup) -> DataFrame:
-        return spark.read.parquet(*group.files)
+        return group.frame if group.frame is not None else spark.read.parquet(*group.files)
 
     def columns_in_order(self) -> list[tuple[str, int, str]]:
         """(column name, position among value columns, first file) per column."""
@@ -61,10 +63,11 @@ class WideTable:
 
 def scan_wide(spark: SparkSession, path: str) -> WideTable:
     """Discover the files of a wide table and group them by column layout."""
-    files = sorted(spark.read.parquet(path).inputFiles())
+    whole = spark.read.parquet(path)
+    files = sorted(whole.inputFiles())
     by_layout: dict[tuple[str, ...], list[str]] = {}
     if len(files) == 1:
-        by_layout[tuple(spark.read.parquet(path).columns)] = files
+        by_layout[tuple(whole.columns)] = files
     else:
         for f in files:
             by_layout.setdefault(tuple(spark.read.parquet(f).columns), []).append(f)
@@ -72,7 +75,7 @@ def scan_wide(spark: SparkSession, path: str) -> WideTable:
     for cols, fs in by_layout.items():
         if TIME_COLUMN not in cols:
             raise ValueError(f"wide table {path!r}: file {fs[0]!r} has no {TIME_COLUMN!r} column")
-        groups.append(FileGroup(columns=cols, files=tuple(fs)))
+        groups.append(FileGroup(columns=cols, files=tuple(fs), frame=whole if len(files) == 1 else None))
     groups.sort(key=lambda g: g.files[0])
     return WideTable(path=path, groups=tuple(groups))
 
