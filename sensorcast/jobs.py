@@ -262,6 +262,11 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecaster(spark, data_dir).holdout_metrics()
 
 
+def holdout_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE per horizon against the persistence forecast, and the skill score."""
+    return _forecaster(spark, data_dir).holdout_skill()
+
+
 def node_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error per node and horizon."""
     return _forecaster(spark, data_dir).node_holdout_errors()

@@ -130,6 +130,23 @@ class Forecaster:
             (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("r2"),
         )
 
+    def holdout_skill(self) -> DataFrame:
+        """Per horizon: model RMSE against the persistence forecast (speed now) on the
+        same holdout rows, and skill = 1 - rmse / rmse_persistence."""
+        models = self.models()
+        rows = self.training_rows().where(F.col("complete") & ~F.col("is_train"))
+        err = horizon_prediction(models) - F.col("label")
+        naive = F.col("speed") - F.col("label")
+        agg = rows.groupBy("horizon").agg(
+            F.count(F.lit(1)).alias("n_test"),
+            F.sqrt(F.avg(err * err)).alias("rmse"),
+            F.sqrt(F.avg(naive * naive)).alias("rmse_persistence"),
+        )
+        return agg.select(
+            "horizon", "n_test", "rmse", "rmse_persistence",
+            (F.lit(1.0) - F.try_divide(F.col("rmse"), F.col("rmse_persistence"))).alias("skill"),
+        )
+
     def node_holdout_errors(self) -> DataFrame:
         """Per node and horizon: n_test, rmse, mae, bias on the holdout."""
         p = self.holdout_predictions()

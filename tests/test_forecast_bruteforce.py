@@ -91,3 +91,9 @@ def test_holdout_metrics(fc):
         assert per_node.loc[(n, h), "n_test"] == len(g)
         assert per_node.loc[(n, h), "bias"] == pytest.approx(err.mean(), rel=1e-9, abs=1e-12)
     assert len(per_node) == test.groupby(["node_id", "horizon"]).ngroups
+    skill = fc.holdout_skill().toPandas().set_index("horizon")
+    for h, g in test.groupby("horizon"):
+        rmse = np.sqrt(((g.pred - g.label) ** 2).mean())
+        naive = np.sqrt(((g.speed - g.label) ** 2).mean())
+        assert skill.loc[h, "rmse_persistence"] == pytest.approx(naive, rel=1e-9)
+        assert skill.loc[h, "skill"] == pytest.approx(1 - rmse / naive, rel=1e-9)
