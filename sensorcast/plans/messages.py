@@ -62,12 +62,19 @@ class MessageLogs:
     static_path: str
     spec: FeatureSpec = DEFAULT_SPEC
     _firsts: DataFrame | None = field(default=None, repr=False)
+    _logs: dict = field(default_factory=dict, repr=False)
+
+    def _log(self, path: str) -> DataFrame:
+        # One scan per log (file listing, schema) however often the log is used.
+        if path not in self._logs:
+            self._logs[path] = read_log(self.spark, path)
+        return self._logs[path]
 
     def speed(self) -> DataFrame:
-        return slotted_messages(read_log(self.spark, self.speed_path), "speed", self.spec)
+        return slotted_messages(self._log(self.speed_path), "speed", self.spec)
 
     def volume(self) -> DataFrame:
-        return slotted_messages(read_log(self.spark, self.volume_path), "volume", self.spec)
+        return slotted_messages(self._log(self.volume_path), "volume", self.spec)
 
     def firsts(self) -> DataFrame:
         """One row per (node, slot) with both measures; see ``first_messages``."""
