@@ -12,12 +12,17 @@ from __future__ import annotations
 import math
 
 
+TAKEN: list[tuple] = []
+
+
 def simulate(messages: list[dict], window: int = 12):
     """messages: dicts with measure, node, slot, value, arrival, partition, offset.
 
     Returns (pairs, taken_features, skipped, state) where pairs lists every formed
     pair, taken_features the emitted feature rows and skipped the skipped pairs.
+    The taken pairs themselves (warm-up included) are collected in ``TAKEN``.
     """
+    TAKEN.clear()
     rank = {"speed": 0, "volume": 1}
     order = sorted(messages, key=lambda m: (m["arrival"], rank[m["measure"]], m["partition"], m["offset"]))
     seen: dict[tuple, list[dict]] = {}
@@ -34,6 +39,7 @@ def simulate(messages: list[dict], window: int = 12):
             if node in last and slot <= last[node]:
                 skipped.append((node, slot, s["value"], v["value"], "repeat" if slot == last[node] else "late"))
                 continue
+            TAKEN.append((node, slot, s["value"]))
             h = held.get(node, [])
             if len(h) >= window:
                 recent = h[:window]

@@ -12,8 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorcast.operators.pairing import all_pairs
+from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources.messages import decode, quarantine, read_log
+from sensorcast.spec import FEATURES
+from tests import stream_model
 from tests.helpers import message, utc, write_log, write_static
 from tests.stream_model import simulate
 
@@ -128,3 +131,21 @@ def test_message_feature_table_uses_earliest_message(spark, logs):
         (n, s): (v, firsts[("volume", n, s)]) for (meas, n, s), v in firsts.items() if meas == "speed" and ("volume", n, s) in firsts
     }
     assert {k: tuple(_norm(x) for x in v) for k, v in got.items()} == {k: tuple(_norm(x) for x in v) for k, v in want.items()}
+
+
+def test_live_forecast_errors(spark, logs):
+    ml, model_rows = logs
+    model = RidgeModel(1, FEATURES, tuple(0.05 * (i + 1) for i in range(len(FEATURES))), 2.0, 10, 0.1)
+    simulate(model_rows)
+    actual = {(n, s): _norm(v) for n, s, v in stream_model.TAKEN}
+    forecasts = {(r.node_id, int(r.ts_now.timestamp())): r.pred_speed_5m for r in ml.forecast_rows(model).collect()}
+    want = {}
+    for (n, s), p in forecasts.items():
+        a = actual.get((n, s + 300))
+        if p is not None and a is not None:
+            want[(n, s)] = (round(p, 9), a, round(p - a, 9))
+    got = {
+        (r.node_id, int(r.ts_now.timestamp())): (round(r.pred_speed_5m, 9), _norm(r.actual), round(r.error, 9))
+        for r in ml.live_forecast_errors(model).collect()
+    }
+    assert got == want and len(want) > 20
