@@ -19,6 +19,16 @@ ORACLE_SQL_FILES = {
     "resent_messages": "operators/resent_messages.sql",
     "reading_gaps": "operators/reading_gaps.sql",
     "node_coverage": "operators/node_coverage.sql",
+    "wide_to_long": "operators/wide_to_long.sql",
+    "enrich_static": "operators/enrich_static.sql",
+    "lag_features": "operators/lag_features.sql",
+    "rolling_mean": "operators/rolling_mean.sql",
+    "warmup_filter": "operators/warmup_filter.sql",
+    "horizon_labels": "operators/horizon_labels.sql",
+    "train_test_split": "operators/train_test_split.sql",
+    "training_rows": "operators/training_rows.sql",
+    "latest_per_node": "plans/latest_per_node.sql",
+    "latest_node_snapshot": "plans/latest_node_snapshot.sql",
 }
 
 
