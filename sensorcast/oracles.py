@@ -29,6 +29,10 @@ ORACLE_SQL_FILES = {
     "training_rows": "operators/training_rows.sql",
     "latest_per_node": "plans/latest_per_node.sql",
     "latest_node_snapshot": "plans/latest_node_snapshot.sql",
+    "decode_messages": "sources/decode_messages.sql",
+    "message_quarantine": "sources/message_quarantine.sql",
+    "time_bucket": "operators/time_bucket.sql",
+    "slot_collisions": "operators/slot_collisions.sql",
 }
 
 
