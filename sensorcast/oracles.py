@@ -33,6 +33,11 @@ ORACLE_SQL_FILES = {
     "message_quarantine": "sources/message_quarantine.sql",
     "time_bucket": "operators/time_bucket.sql",
     "slot_collisions": "operators/slot_collisions.sql",
+    "message_feature_table": "plans/message_feature_table.sql",
+    "parse_event_time": "functions/parse_event_time.sql",
+    "parse_node_id": "functions/parse_node_id.sql",
+    "unknown_nodes": "operators/unknown_nodes.sql",
+    "wide_scan": "sources/wide_scan.sql",
 }
 
 
