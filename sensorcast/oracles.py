@@ -38,6 +38,8 @@ ORACLE_SQL_FILES = {
     "parse_node_id": "functions/parse_node_id.sql",
     "unknown_nodes": "operators/unknown_nodes.sql",
     "wide_scan": "sources/wide_scan.sql",
+    "stream_features": "streaming/stream_features.sql",
+    "node_state_snapshot": "streaming/node_state_snapshot.sql",
 }
 
 
