@@ -40,6 +40,7 @@ ORACLE_SQL_FILES = {
     "wide_scan": "sources/wide_scan.sql",
     "stream_features": "streaming/stream_features.sql",
     "node_state_snapshot": "streaming/node_state_snapshot.sql",
+    "skipped_pairs": "streaming/skipped_pairs.sql",
 }
 
 
