@@ -41,6 +41,10 @@ ORACLE_SQL_FILES = {
     "stream_features": "streaming/stream_features.sql",
     "node_state_snapshot": "streaming/node_state_snapshot.sql",
     "skipped_pairs": "streaming/skipped_pairs.sql",
+    "topic_subscribe": "streaming/topic_subscribe.sql",
+    "stream_decode": "streaming/stream_decode.sql",
+    "stream_align": "streaming/stream_align.sql",
+    "stream_enrich": "streaming/stream_enrich.sql",
 }
 
 
