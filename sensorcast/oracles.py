@@ -45,6 +45,11 @@ ORACLE_SQL_FILES = {
     "stream_decode": "streaming/stream_decode.sql",
     "stream_align": "streaming/stream_align.sql",
     "stream_enrich": "streaming/stream_enrich.sql",
+    "ridge_coefficients": "operators/ridge_coefficients.sql",
+    "horizon_models": "operators/horizon_models.sql",
+    "forecast_combine": "plans/forecast_combine.sql",
+    "batch_forecast": "plans/forecast_combine.sql",
+    "score_latest": "plans/score_latest.sql",
 }
 
 
