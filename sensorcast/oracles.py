@@ -50,6 +50,8 @@ ORACLE_SQL_FILES = {
     "forecast_combine": "plans/forecast_combine.sql",
     "batch_forecast": "plans/forecast_combine.sql",
     "score_latest": "plans/score_latest.sql",
+    "backfill_forecast": "plans/backfill_forecast.sql",
+    "holdout_metrics": "plans/holdout_metrics.sql",
 }
 
 
