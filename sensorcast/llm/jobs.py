@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import bpe, mix, quality, shards, token_files, warc
+from sensorcast.llm import bpe, langid, mix, neighbours, quality, shards, token_files, warc
 from sensorcast.llm.common import read_table
 
 
@@ -54,3 +54,18 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = token_files.write_token_files(read_table(spark, data_dir, "documents"))
     read = token_files.read_token_files(files)
     return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those that have one."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = langid.learn_languages(documents.filter(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), langid.identify_language(documents, model).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = neighbours.usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    queries = vectors.filter(F.col("key") % 20 == 0)
+    return neighbours.nearest(vectors, queries, neighbours.fit_index(vectors))
