@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import bpe, langid, mix, neighbours, quality, shards, token_files, warc
+from sensorcast.llm import bpe, jaccard, langid, mix, neighbours, quality, shards, token_files, warc
 from sensorcast.llm.common import read_table
 
 
@@ -69,3 +69,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = neighbours.usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     queries = vectors.filter(F.col("key") % 20 == 0)
     return neighbours.nearest(vectors, queries, neighbours.fit_index(vectors))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their 4-word sequences."""
+    return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
