@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import bpe, jaccard, langid, mix, neighbours, quality, shards, token_files, warc
+from sensorcast.llm import bpe, jaccard, langid, lines, mix, neighbours, quality, shards, token_files, warc
 from sensorcast.llm.common import read_table
 
 
@@ -74,3 +74,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their 4-word sequences."""
     return jaccard.near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines, exact or similar, that stand elsewhere before."""
+    return lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
