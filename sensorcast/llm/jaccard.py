@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from sensorcast.llm.common import stored
+from sensorcast.llm.common import free_names, stored
 from sensorcast.llm.components import connected_components
 
 #: N-grams are counted in so many buckets to find the frequent ones; any count gives a right result.
@@ -180,3 +180,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     nodes = placed.select("key", "n_shingles", "node").join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = nodes.filter("group is not null").groupBy("group").agg(F.min("key").alias("component_id"))
     return nodes.join(least, "group", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("group").isNull(), F.col("key")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, that with the least key.
+
+    Rows that repeat a key stay or go together; rows without a key stay.
+    """
+    (of,) = free_names(docs, "repeats_key")
+    groups = near_duplicate_groups(docs.select(key, text), key, text, **options)
+    others = groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias(of)).distinct()
+    return docs.join(others, F.col(key) == F.col(of), "left_anti")
