@@ -19,6 +19,7 @@ Documents with equal sets are one node throughout.  N-grams are compared by 64-b
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,25 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Hashes of each text's n-grams in order, repeated ones included."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = lists.flatten().dictionary_encode()
+    codes, distinct = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    real = np.array([bool(w) for w in distinct], bool)[codes]
+    words = np.array([xxhash.xxh64_intdigest(w) for w in distinct], np.uint64)[codes][real]
+    ends = np.concatenate([[0], np.cumsum(real)])[np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])]
+
+    def rolled(own: np.ndarray, n: int) -> np.ndarray:
+        grams = np.full(max(0, len(own) - n + 1), n, np.uint64)
+        for i in range(n):
+            grams = _mixed(grams + own[i : i + len(grams)])
+        return grams
+
+    whole = rolled(words, width)
+    return [whole[a : b - width + 1] if b - a >= width else rolled(words[a:b], b - a) if b > a else words[:0] for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct n-grams of ``width`` words, A to Z in lower case.
 
@@ -50,22 +70,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     or null, has none.
     """
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.slice(start, _TEXTS_AT_ONCE), "")))
-        coded = lists.flatten().dictionary_encode()
-        of_word = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64)
-        words = of_word[coded.indices.to_numpy()]
-        real = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[coded.indices.to_numpy()]
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-        for a, b in zip(ends, ends[1:], strict=False):
-            own = words[a:b] if real[a:b].all() else words[a:b][real[a:b]]
-            n = min(width, len(own))
-            if not n:
-                yield own
-                continue
-            grams = np.full(len(own) - n + 1, n, np.uint64)
-            for i in range(n):
-                grams = _mixed(grams + own[i : len(own) - n + 1 + i])
-            yield np.unique(grams)
+        yield from map(np.unique, _shingles(texts.slice(start, _TEXTS_AT_ONCE), width))
+
+
+def _bucket(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(46)).astype(np.int64)
 
 
 def _identity(grams: np.ndarray) -> int:
@@ -74,13 +83,16 @@ def _identity(grams: np.ndarray) -> int:
 
 
 def _frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """How many documents' n-grams fall into each bucket."""
+    """How many n-grams of all documents fall into each bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        counts, held = np.zeros(BUCKETS, np.int64), []
         for batch in batches:
-            for grams in shingle_sets(batch.column(0), width):
-                np.add.at(counts, (grams >> np.uint64(46)).astype(np.int64), 1)
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                for grams in _shingles(batch.column(0).slice(start, _TEXTS_AT_ONCE), width):
+                    held.append(_bucket(grams))
+                counts += np.bincount(np.concatenate(held), minlength=BUCKETS)
+                held.clear()
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(counts[found])], ["bucket", "n"])
 
@@ -93,7 +105,7 @@ def _frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
 def _regions(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """For each row of ``docs`` its node (null without words), n-grams and regions; other
     columns are kept."""
-    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text, width))
+    ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(_frequencies(docs, text, width), (1 << 24) - 1).astype(np.uint64))
     kept = [c for c in docs.columns if c != text]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +116,9 @@ def _regions(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
                 for grams in shingle_sets(batch.column(text), width):
                     n = len(grams)
                     copies = n - -(-percent * n // 100) + 1 if n else 0
-                    order = np.lexsort((grams, frequencies.value[(grams >> np.uint64(46)).astype(np.int64)]))
+                    # Equal ranks keep the order of the hashes, so all documents have one order.
+                    rank = (ranks.value[_bucket(grams)] << np.uint64(40)) | (grams >> np.uint64(24))
+                    order = np.argsort(rank, kind="stable")
                     nodes.append(_identity(grams) if n else None)
                     sizes.append(n)
                     regions.append(grams[order[:copies]].view(np.int64))
@@ -137,14 +151,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     to.  Documents without words are linked with nothing.  ``key`` is an integer column;
     null keys take part, and a group that has no other key has a null component.
     """
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
     placed = stored(_regions(rows, "text", width, percent), "regions")
-    spread = placed.filter("node is not null").select("node", F.explode("regions").alias("region"))
-    pivots = spread.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).filter("pivot != other").select("region", "pivot")
-    shared = stored(spread.join(pivots, "region").distinct(), "shared_regions")
+    spread = placed.filter("node is not null").select("node", "n_shingles", F.explode("regions").alias("region"))
+    shared = spread.drop("n_shingles").groupBy("region").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("region")
+    met = stored(spread.join(shared, "region").distinct(), "met_regions")
+    # Sets are no more similar than their sizes, so a region falls apart by size.  Each
+    # document goes to its own range and the next, and similar ones share one of them.
+    size_range = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent) * (1 + 1e-9))).cast("long")
+    sized = met.withColumn("range", F.explode(F.array(size_range, size_range + 1))).select("node", F.xxhash64("region", "range").alias("region"))
+    pivots = sized.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).filter("pivot != other").select("region", "pivot")
+    shared = stored(sized.join(pivots, "region"), "shared_regions")
 
     needed = shared.select("node").distinct()
-    sample = placed.join(needed, "node", "left_semi").groupBy("node").agg(F.min(F.struct("key")).alias("of")).select(F.col("of.key").alias("key"), "node")
+    sample = placed.select("node", "row").join(needed, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")).select("row")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -152,10 +172,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 found = list(shingle_sets(whole.column("text").slice(start, _TEXTS_AT_ONCE), width))
                 yield pa.RecordBatch.from_arrays([pa.array([_identity(g) for g in found], pa.int64()), pa.array([g.tobytes() for g in found], pa.binary())], ["node", "grams"])
 
-    # Equal or null keys may bring other texts along; they are dropped by their node.
-    texts = rows.join(sample.select(F.col("key").alias("wanted")).distinct(), F.col("key").eqNullSafe(F.col("wanted"))).select("text")
-    sets = texts.mapInArrow(sets_of, "node long, grams binary").join(needed, "node", "left_semi").dropDuplicates(["node"])
-    sets = stored(sets, "shingle_sets")
+    texts = rows.join(sample, "row", "left_semi").dropDuplicates(["row"]).select("text")
+    sets = stored(texts.mapInArrow(sets_of, "node long, grams binary"), "shingle_sets")
 
     to_pivot = stored(_measured(shared.filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "pivot_distances")
     similar = F.col("common") * 100 >= F.col("united") * percent

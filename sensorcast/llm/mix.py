@@ -73,16 +73,17 @@ def plan_mix(
     like any other document, which changes no size.  A source whose documents are all
     empty has rate 0.  Rows equal in key and text share one draw.
     """
-    size, source_size, target, copies, name = free_names(docs, "size", "source_size", "target", "copies", "mixed_source")
-    sized = docs.withColumn(size, word_count(F.col(text)))
+    size, source_size, target, copies, name, draw = free_names(docs, "size", "source_size", "target", "copies", "mixed_source", "draw")
+    sized = docs.withColumn(size, word_count(F.col(text))).withColumn(draw, uniform(seed, key, text))
     sums = sized.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
     plan = source_targets(sums, weights, share, most).toDF(name, source_size, target)
     rate = F.when(F.col(source_size) > 0, F.col(target) / F.col(source_size)).otherwise(0.0)
-    extra = (uniform(seed, key, text) < rate - F.floor(rate)).cast("int")
+    extra = (F.col(draw) < rate - F.floor(rate)).cast("int")
     return (
         sized.join(plan, F.col(source).eqNullSafe(F.col(name)))
         .drop(name)
         .withColumn(copies, (F.floor(rate) + extra).cast("int"))
+        .drop(draw)
     )
 
 
