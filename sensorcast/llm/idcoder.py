@@ -157,7 +157,7 @@ def _decode_side_by_side(words: list[np.ndarray], sizes: np.ndarray) -> list[np.
         new = rest.astype(np.int64) + _LEAD.take(symbol)
         now = np.where(symbol == _ORDER_2, by_2.astype(np.int64) - 1, np.where(symbol == _ORDER_1, by_1.astype(np.int64) - 1, new))
         for at, _ in interval.settled(n):
-            code[at] = (code[at] << _U(16)) | coded[at, used[at]]
+            code[at] = (code[at] << _U(16)) | coded[at, np.minimum(used[at], coded.shape[1] - 1)]  # damaged blocks may ask for more
             used[at] += 1
         ids[t, :n] = now
         model.learn(n, now, row, symbol)

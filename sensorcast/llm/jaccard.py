@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from sensorcast.llm.common import free_names, stored
+from sensorcast.llm.common import free_names, stored, uniform
 from sensorcast.llm.components import connected_components
 
 #: N-grams are counted in so many buckets to find the frequent ones; any count gives a right result.
@@ -160,7 +160,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # document goes to its own range and the next, and similar ones share one of them.
     size_range = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent) * (1 + 1e-9))).cast("long")
     sized = met.withColumn("range", F.explode(F.array(size_range, size_range + 1))).select("node", F.xxhash64("region", "range").alias("region"))
-    pivots = sized.groupBy("region").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).filter("pivot != other").select("region", "pivot")
+    # An original meets others in more regions than its edited copies, whose own n-grams are
+    # the rare ones, so the document with most regions is the one closest to all others.
+    central = met.groupBy("node").agg((F.count(F.lit(1)) + uniform(0, "node")).alias("central"))
+    weighed = sized.join(central, "node")
+    pivots = weighed.groupBy("region").agg(F.max_by("node", "central").alias("pivot"), F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("region", "pivot")
     shared = stored(sized.join(pivots, "region"), "shared_regions")
 
     needed = shared.select("node").distinct()

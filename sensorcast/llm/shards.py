@@ -2,8 +2,8 @@
 
 Starting from all documents, a part is cut at the weighted median of the dimension in
 which it is widest, until every part reaches the target size.  Medians are found from
-histograms that Spark adds up: one over the part's whole width, one inside the bin that
-holds the median.  Only these counts (a bounded number for each part) and the cuts reach
+histograms that Spark adds up: one over the part's whole width, then two inside the bin
+that holds the median.  Only these counts (a bounded number for each part) and the cuts reach
 the driver; placing a document is an expression over its own row.
 
 Dimensions are scaled to 0..1.  Texts such as language or source are placed by their
@@ -105,7 +105,7 @@ def grow_tree(rows: DataFrame, point: str, size: str, shards: int | None = None,
                 dim = max(range(axes), key=lambda i: r[f"z{i}"] - r[f"a{i}"])
                 spans[p] = (dim, r[f"a{dim}"], max(r[f"z{dim}"] - r[f"a{dim}"], 1e-12) * (1 + 1e-9) / BINS)
                 goals[p] = r["bytes"] * (n // 2) / n
-        for last in (False, True):
+        for last in (False, False, True):
             spans, goals = _narrowed(at, point, size, spans, goals, last)
         for p, (n, first) in need.items():
             dim, low, _ = spans.get(p, (0, 0.0, 0.0))
