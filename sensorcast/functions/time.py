@@ -10,7 +10,7 @@ _DAY = 86_400
 
 # Accepted message time text: a date, optionally followed by T or a space, a time
 # with up to six fractional digits, and an optional Z or +HH:MM / -HH:MM offset.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def _col(c: Column | str) -> Column:

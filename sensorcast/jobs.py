@@ -16,7 +16,7 @@ from sensorcast.operators import quality
 from sensorcast.operators.align import wide_align as _wide_align
 from sensorcast.operators.align import wide_to_long as _wide_to_long
 from sensorcast.operators.encode import encode_forecasts as _encode_forecasts
-from sensorcast.operators.encode import encode_wide, first_messages_of
+from sensorcast.operators.encode import encode_wide, first_messages_of, send_history
 from sensorcast.operators.features import add_calendar, reading_gaps as _reading_gaps, sequence_frame
 from sensorcast.operators.labels import horizon_labels as _horizon_labels
 from sensorcast.operators.labels import complete, is_train
@@ -292,11 +292,20 @@ def encode_readings_limit(spark: SparkSession, data_dir: str, n: int | None = 10
 
 
 def encode_readings_both(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both wide tables as messages for their topics."""
+    """Both wide tables as messages for their topics, each key's in time order."""
     t = Tables.under(data_dir)
     s = encode_wide(spark, scan_wide(spark, t.speed_wide), topic="speed")
     v = encode_wide(spark, scan_wide(spark, t.volume_wide), topic="volume")
-    return s.unionByName(v).select("topic", "key", "value")
+    together = s.unionByName(v).repartition("topic", "key").sortWithinPartitions("topic", "key", "_ts")
+    return together.select("topic", "key", "value")
+
+
+def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send both wide tables to their topics and return what the topics then hold."""
+    t = Tables.under(data_dir)
+    folder = run_folder(spark, "replay_history")
+    send_history(spark, {"speed": t.speed_wide, "volume": t.volume_wide}, folder)
+    return spark.read.parquet(folder).select("topic", "key", F.col("offset").alias("position"), "value")
 
 
 # ---- message logs ---------------------------------------------------------------
@@ -351,11 +360,6 @@ def message_batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- the streaming forecaster's results, recomputed in batch ----------------------
-def stream_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows the per-node stream state emits over the whole logs."""
-    return _logs(spark, data_dir).stream_features()
-
-
 def skipped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paired readings the stream state skips, with reason repeat or late."""
     return _logs(spark, data_dir).skipped_pairs()
@@ -384,6 +388,3 @@ def encode_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live forecast against the speed reported for its target slot."""
     return _logs(spark, data_dir).live_forecast_errors(_saved_model(spark, data_dir))
-
-
-

@@ -24,15 +24,16 @@ class NodePair:
 
 
 def pair_nodes(speed: WideTable, volume: WideTable) -> list[tuple[FileGroup, FileGroup, list[NodePair]]]:
-    """Match every speed column with its volume partner, grouped by file layouts."""
-    volume_at: dict[int, tuple[int, str]] = {}
+    """Match every speed column with its volume partner in each layout that has one, grouped
+    by pairs of file layouts."""
+    volume_at: dict[int, dict[int, str]] = {}
     for gi, group in enumerate(volume.groups):
         for c in group.value_columns:
             n = node_id_from_column(c)
             if n is not None:
                 # An exact name match wins over another spelling of the same id.
-                if n not in volume_at or volume_at[n][1] != f"node_{n}":
-                    volume_at[n] = (gi, c)
+                if volume_at.setdefault(n, {}).get(gi) != f"node_{n}":
+                    volume_at[n][gi] = c
     pairs: dict[tuple[int, int], list[NodePair]] = {}
     for si, group in enumerate(speed.groups):
         for c in group.value_columns:
@@ -41,8 +42,8 @@ def pair_nodes(speed: WideTable, volume: WideTable) -> list[tuple[FileGroup, Fil
                 raise ValueError(f"speed column {c!r} is not named node_<non-negative 64-bit integer>")
             if n not in volume_at:
                 raise ValueError(f"speed column {c!r} has no volume partner")
-            vi, vc = volume_at[n]
-            pairs.setdefault((si, vi), []).append(NodePair(n, c, vc))
+            for vi, vc in volume_at[n].items():
+                pairs.setdefault((si, vi), []).append(NodePair(n, c, vc))
     return [(speed.groups[si], volume.groups[vi], nodes) for (si, vi), nodes in pairs.items()]
 
 

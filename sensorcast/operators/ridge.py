@@ -77,14 +77,15 @@ class RidgeModel:
         return json.dumps(self.__dict__)
 
 
-def _moment_aggregates(features: tuple[str, ...]) -> list[Column]:
+def _moment_aggregates(features: tuple[str, ...], centre: list[float]) -> list[Column]:
     """Count, sums and sums of cross-products of features and label.
 
     Plain sums keep the aggregation buffer to one double per entry, which keeps the
-    generated aggregation code small and fast; population moments follow exactly.
+    generated aggregation code small and fast.  Values are taken from ``centre``, near
+    their means, so that a small spread around a large mean is not rounded away.
     Written as SQL text: ~90 expressions parse in one call each.
     """
-    x = [f"CAST(`{f}` AS DOUBLE)" for f in features] + ["CAST(label AS DOUBLE)"]
+    x = [f"(CAST(`{f}` AS DOUBLE) - {c!r}D)" for f, c in zip((*features, "label"), centre)]
     aggs = [F.expr("count(1)").alias("n")]
     aggs += [F.expr(f"sum({v})").alias(f"s{i}") for i, v in enumerate(x)]
     for i in range(len(x)):
@@ -93,7 +94,7 @@ def _moment_aggregates(features: tuple[str, ...]) -> list[Column]:
     return aggs
 
 
-def _moments(r, k: int) -> tuple[int, np.ndarray, float, float, np.ndarray, np.ndarray]:
+def _moments(r, k: int, centre: list[float]) -> tuple[int, np.ndarray, float, float, np.ndarray, np.ndarray]:
     """(n, mean_x, mean_y, var_y, cov_xx, cov_xy) from one aggregated row."""
     n = int(r["n"])
     s = np.array([r[f"s{i}"] for i in range(k + 1)], dtype=float) / n
@@ -102,7 +103,10 @@ def _moments(r, k: int) -> tuple[int, np.ndarray, float, float, np.ndarray, np.n
         for j in range(i, k + 1):
             p[i, j] = p[j, i] = r[f"p{i}_{j}"] / n
     cov = p - np.outer(s, s)
-    return n, s[:k], float(s[k]), float(cov[k, k]), cov[:k, :k], cov[:k, k]
+    # What is left of a constant's variance is rounding, tiny against its second moment.
+    cov[np.diag_indices(k + 1)] = np.where(cov.diagonal() > 1e-12 * p.diagonal(), cov.diagonal(), 0.0)
+    mean = s + np.array(centre)
+    return n, mean[:k], float(mean[k]), float(cov[k, k]), cov[:k, :k], cov[:k, k]
 
 
 def solve_ridge(
@@ -124,10 +128,8 @@ def solve_ridge(
         return [None] * k, None
     sd_y = math.sqrt(max(var_y, 0.0))
     w = np.zeros(k)
-    if var_y > 1e-10 * max(mean_y * mean_y, 1.0):
-        # Raw-sum moments leave rounding noise on a constant feature's variance.
-        scale = np.maximum(np.abs(mean_x), 1.0) ** 2
-        live = [i for i in range(k) if cov_xx[i, i] > 1e-10 * scale[i]]
+    if var_y > 0:
+        live = [i for i in range(k) if cov_xx[i, i] > 0]
         if live:
             a = cov_xx[np.ix_(live, live)].copy()
             a[np.diag_indices_from(a)] *= 1.0 + reg_param / sd_y
@@ -146,15 +148,21 @@ def fit_horizon_models(
     The caller filters the rows to those used for training (labelled, complete, in
     the training split).  Horizons without rows get null weights.
     """
-    stats = {r["horizon"]: r for r in training.groupBy("horizon").agg(*_moment_aggregates(features)).collect()}
     k = len(features)
+    used = training.select("horizon", "label", *features).persist()
+    try:
+        means = used.agg(*(F.avg(F.col(c).cast("double")) for c in (*features, "label"))).first()
+        centre = [float(m or 0.0) for m in means]
+        stats = {r["horizon"]: r for r in used.groupBy("horizon").agg(*_moment_aggregates(features, centre)).collect()}
+    finally:
+        used.unpersist()
     models: dict[int, RidgeModel] = {}
     for h in spec.horizons:
         r = stats.get(h)
         if r is None or r["n"] == 0:
             models[h] = RidgeModel(h, features, (None,) * k, None, 0, spec.reg_param)
             continue
-        n, mean_x, mean_y, var_y, cov_xx, cov_xy = _moments(r, k)
+        n, mean_x, mean_y, var_y, cov_xx, cov_xy = _moments(r, k, centre)
         weights, intercept = solve_ridge(n, mean_x, mean_y, var_y, cov_xx, cov_xy, spec.reg_param)
         models[h] = RidgeModel(h, features, tuple(weights), intercept, n, spec.reg_param)
     return models

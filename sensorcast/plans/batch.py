@@ -8,14 +8,14 @@ Plan shape (one exchange on the readings):
     -> (a) groupBy(horizon) moments -> six ridge models on the driver
     -> (b) latest row per node scored with all six models (projection only)
 
-The windowed frame is persisted between (a) and (b) so the shuffle runs once.
+Nothing stays cached: (a) keeps its training rows while it fits, and (b) reads the history
+again, so a forecast never comes from data that has been replaced.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +52,6 @@ class Forecaster:
     frame: DataFrame
     spec: FeatureSpec = DEFAULT_SPEC
     _models: dict[int, RidgeModel] | None = field(default=None, repr=False)
-    _persisted: bool = field(default=False, repr=False)
-
-    def persist(self) -> "Forecaster":
-        if not self._persisted:
-            self.frame = self.frame.persist(StorageLevel.MEMORY_AND_DISK)
-            self._persisted = True
-        return self
-
-    def release(self) -> None:
-        if self._persisted:
-            self.frame.unpersist()
-            self._persisted = False
 
     # ---- features and labels -------------------------------------------------
     def features(self) -> DataFrame:
@@ -85,7 +73,6 @@ class Forecaster:
     def models(self) -> dict[int, RidgeModel]:
         """Six ridge models fitted on complete, labelled rows of the training split."""
         if self._models is None:
-            self.persist()
             train = self.training_rows().where(F.col("complete") & F.col("is_train"))
             self._models = fit_horizon_models(train, self.spec)
         return self._models

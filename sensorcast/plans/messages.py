@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -153,9 +152,4 @@ class MessageLogs:
             )
         )
 
-    def persist_firsts(self) -> "MessageLogs":
-        self._firsts = self.firsts().persist(StorageLevel.MEMORY_AND_DISK)
-        return self
-
-
 __all__ = ["MessageLogs", "STREAM_FEATURE_COLUMNS", "score_stream_rows"]

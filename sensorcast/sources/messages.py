@@ -29,7 +29,7 @@ MEASURE_RANK = {"speed": 0, "volume": 1}
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """An archived message log (Parquet) in message-queue record shape."""
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def payload(value: Column | str = "value") -> Column:
@@ -37,21 +37,22 @@ def payload(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan held in fewer files than the cluster has cores.
+def _one_object(text: Column) -> Column:
+    """Whether nothing but white space follows the JSON object that ``text`` starts with.
 
-    A log packed into a few large Parquet row groups is read by a few tasks;
-    decoding is the CPU-heavy step, so such input is spread before it.  Logs held in
-    at least as many files as cores (the normal case for large logs) are untouched,
-    so no shuffle is added at scale.
+    Most messages have one pair of braces.  For others, strings are taken out: then the
+    text ends with a brace, as many close as open, and what follows a closing brace
+    belongs to an outer object or array.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    bare = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', "")
+    count = lambda c: F.length(bare) - F.length(F.replace(bare, F.lit(c), F.lit("")))
+    nested = (count("{") == count("}")) & bare.rlike(r"\}\s*\z") & ~bare.rlike(r"\}\s*[^\s,}\]]") & (bare.contains("[") | ~bare.rlike(r"\}\s*,\s*\{"))
+    return F.when(text.rlike(r"^[^{}]*\{[^{}]*\}\s*\z"), True).otherwise(nested)
 
 
 def _json_ok() -> Column:
     p = F.col("_p")
-    return F.col("value").isNotNull() & F.col("_utf8") & p.isNotNull() & p["_corrupt"].isNull()
+    return F.col("value").isNotNull() & F.col("_utf8") & p.isNotNull() & p["_corrupt"].isNull() & _one_object(F.col("value").cast("string"))
 
 
 def parsed_payloads(raw: DataFrame) -> DataFrame:

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from sensorcast.spec import STATIC_ATTRIBUTES
 
-# Above this many input files the per-file offset table is joined without a hint.
-_MAX_BROADCAST_FILES = 100_000
-
 
 def static_row_ids(spark: SparkSession, path: str) -> DataFrame:
     """Every static row with its position-based ``node_id`` (BIGINT) first."""
@@ -35,8 +32,6 @@ def static_row_ids(spark: SparkSession, path: str) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    if len(raw.inputFiles()) <= _MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     return tagged.join(offsets, "_file").select(
         (F.col("_offset") + F.col("_row")).cast("long").alias("node_id"), *[F.col(f"`{c}`") for c in data_cols]
     )
@@ -51,8 +46,3 @@ def static_attributes(spark: SparkSession, path: str, zero_fill: bool = False) -
             *[F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(0.0)).alias(c) for c in STATIC_ATTRIBUTES],
         )
     return df
-
-
-def static_row_count(spark: SparkSession, path: str) -> int:
-    """Number of static rows; ids 0 to count-1 are the known nodes."""
-    return spark.read.parquet(path).count()

@@ -109,14 +109,15 @@ def deduplicated(df: DataFrame, table_name: str) -> DataFrame:
     """Collapse identical repeated time steps; fail on differing rows for one step.
 
     Equality is over every column, null equal to null and NaN equal to NaN.  The check
-    is one aggregation with map-side combine; a conflict raises when the rows are read.
+    is a filter over one aggregation with map-side combine, so it sees every step, also
+    those that a later join drops, whatever join Spark picks.
     """
     cols = tuple(c for c in df.columns if c != TIME_COLUMN)
     row = _row_struct_sql(cols)
     agg = df.groupBy(TIME_COLUMN).agg(F.expr(f"min({row})").alias("_lo"), F.expr(f"max({row})").alias("_hi"))
     message = sql_string(f"{table_name}: differing rows for time step ")
-    checked = f"CASE WHEN _lo <=> _hi THEN _lo ELSE raise_error(concat({message}, CAST({TIME_COLUMN} AS STRING))) END AS _row"
-    return agg.selectExpr(TIME_COLUMN, checked).selectExpr(TIME_COLUMN, "_row.*")
+    same = f"CASE WHEN _lo <=> _hi THEN true ELSE raise_error(concat({message}, CAST({TIME_COLUMN} AS STRING))) END"
+    return agg.where(same).selectExpr(TIME_COLUMN, "_lo.*")
 
 
 def duplicate_steps(spark: SparkSession, table: WideTable, table_name: str) -> DataFrame:

@@ -34,19 +34,13 @@ FORECAST_ROW_SCHEMA = "node_id long, ts_now timestamp, ts_plus_5m timestamp, pre
 
 
 def replay_table(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream an archived log table, whether it is one Parquet file or a folder.
-
-    A table held in fewer files than the cluster has cores is spread over the cores
-    before decoding (see ``replay_files``).
-    """
+    """Stream an archived log table, whether it is one Parquet file or a folder."""
     files = spark.read.parquet(table_path).inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    spread = cores if len(files) < cores else None
     is_file = len(files) == 1 and files[0].rstrip("/").endswith(table_path.rstrip("/").split("/")[-1])
     if is_file:
         folder, name = table_path.rstrip("/").rsplit("/", 1)
-        return replay_files(spark, folder, file_glob=name, max_files_per_trigger=max_files_per_trigger, spread=spread)
-    return replay_files(spark, table_path, max_files_per_trigger=max_files_per_trigger, spread=spread)
+        return replay_files(spark, folder, file_glob=name, max_files_per_trigger=max_files_per_trigger)
+    return replay_files(spark, table_path, max_files_per_trigger=max_files_per_trigger)
 
 
 def run_available(stream: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -98,7 +92,7 @@ def publish_forecasts(
 ) -> None:
     """Run the forecaster over all available messages into the topic folder,
     creating the topic (3 partitions) first when it is missing."""
-    ensure_topic_folder(topic_folder, partitions=3)
+    ensure_topic_folder(spark, topic_folder, partitions=3)
     q = publish_files(
         encoded_forecast_stream(spark, inputs, model, DEFAULT_SPEC, watermark),
         topic_folder,

@@ -140,13 +140,14 @@ def message_stream_features(speed: DataFrame, volume: DataFrame, static: DataFra
 
 def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The per-node state a feature stream left in its checkpoint (latest batch):
-    node_id, last_slot, last_speeds (newest first, at most ``window``)."""
+    node_id, last_slot, last_speeds (newest first, at most ``window``).  Nodes without a
+    taken pair are left out."""
     meta = spark.read.format("state-metadata").load(checkpoint)
     op = meta.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
     if op is None:
         raise ValueError(f"no per-node feature state in checkpoint {checkpoint!r}")
     state = spark.read.format("statestore").option("operatorId", op["operatorId"]).load(checkpoint)
-    return state.select(
+    return state.where(F.col("value.groupState.last_slot").isNotNull()).select(
         F.col("key.node_id").alias("node_id"),
         F.timestamp_seconds(F.col("value.groupState.last_slot")).alias("last_slot"),
         F.col("value.groupState.speeds").alias("last_speeds"),

@@ -3,9 +3,7 @@ it) and the console.  All append only; offsets and state go to the checkpoint.""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,11 +43,14 @@ def ensure_topic(bootstrap_servers: str, topic: str = OUTPUT_TOPIC, partitions:
         raise
 
 
-def ensure_topic_folder(folder: str, partitions: int = 3) -> bool:
-    """File stand-in for a topic: a folder with one sub-folder per partition."""
-    created = not os.path.isdir(folder)
+def ensure_topic_folder(spark: SparkSession, folder: str, partitions: int = 3) -> bool:
+    """File stand-in for a topic: a folder with one sub-folder per partition, on whatever
+    storage its URI names.  True when created, False when it existed."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    storage = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    created = not storage.exists(path(folder))
     for p in range(partitions):
-        os.makedirs(os.path.join(folder, f"partition={p}"), exist_ok=True)
+        storage.mkdirs(path(f"{folder.rstrip('/')}/partition={p}"))
     return created
 
 
@@ -92,7 +93,7 @@ def console(rows: DataFrame, checkpoint: str, trigger: dict | None = None) -> St
     w = (
         rows.writeStream.format("console")
         .option("truncate", "false")
-        .option("numRows", "1000000")
+        .option("numRows", str(2**31 - 1))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )

@@ -23,10 +23,10 @@ def test_command_line_batch_then_replayed_stream(spark, small_dir, tmp_path):
     assert sorted(os.listdir(os.path.join(out, "topics", "traffic"))) == ["_spark_metadata", "partition=0", "partition=1", "partition=2"]
 
 
-def test_topic_folder_is_created_once(tmp_path):
+def test_topic_folder_is_created_once(spark, tmp_path):
     folder = str(tmp_path / "topic")
-    assert ensure_topic_folder(folder, 3) is True
-    assert ensure_topic_folder(folder, 3) is False
+    assert ensure_topic_folder(spark, folder, 3) is True
+    assert ensure_topic_folder(spark, folder, 3) is False
 
 
 def test_console_sink_prints_batches(spark, small_dir, tmp_path, capfd):

@@ -76,7 +76,7 @@ def test_stream_equals_batch_across_batches_and_restart(spark, staged):
     root, full, st, parts = staged
     model = _model()
     topic, ckpt = os.path.join(root, "topic"), os.path.join(root, "ckpt")
-    ensure_topic_folder(topic)
+    ensure_topic_folder(spark, topic)
     for i, (s, v) in enumerate(parts):
         _write_part(spark, root, i, s, v)
         if i in (0, 2):  # stop after the first part, restart after the last
