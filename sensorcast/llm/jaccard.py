@@ -7,10 +7,12 @@ regions:
    in the region of its first n-gram, and the triangle inequality says how many of the next
    ones a document within the allowed distance may start with.  The document is copied to
    those regions.  Two similar documents then meet in at least one.
-2. In each region one document is the next pivot, and all others are measured against it.
-   Those within the allowed distance are linked.  That settles a region of near copies with
-   one comparison for each.
-3. What remains are regions that hold several unconnected groups.  Their documents are
+2. Where two documents meet first, neither holds the n-grams that stand before in the other.
+   Edited copies start with n-grams of their own, so most of them are known to be too far
+   from each other without a comparison.
+3. In each region the document with the fewest n-grams before is the next pivot, in practice
+   the original of all others.  They are measured against it and linked if near enough.
+4. What remains are regions that hold several unconnected groups.  Their documents are
    joined across groups where their distances to the pivot differ by no more than the
    allowed distance, the triangle inequality's window.
 
@@ -19,18 +21,17 @@ Documents with equal sets are one node throughout.  N-grams are compared by 64-b
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from sensorcast.llm.common import free_names, stored, uniform
+from sensorcast.llm.common import free_names, stored
 from sensorcast.llm.components import connected_components
 
 #: N-grams are counted in so many buckets to find the frequent ones; any count gives a right result.
@@ -82,8 +83,8 @@ def _identity(grams: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(grams.tobytes()) - (1 << 63)
 
 
-def _frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """How many n-grams of all documents fall into each bucket."""
+def _bucket_ranks(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """The rank of each bucket by how many n-grams of all documents fall into it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held = np.zeros(BUCKETS, np.int64), []
@@ -99,13 +100,13 @@ def _frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
     found = docs.select(text).mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS, np.int64)
     counts[found["bucket"]] = found["n"]
-    return counts
+    return counts.argsort(kind="stable").argsort().astype(np.uint64)
 
 
 def _regions(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """For each row of ``docs`` its node (null without words), n-grams and regions; other
     columns are kept."""
-    ranks = docs.sparkSession.sparkContext.broadcast(np.minimum(_frequencies(docs, text, width), (1 << 24) - 1).astype(np.uint64))
+    ranks = docs.sparkSession.sparkContext.broadcast(_bucket_ranks(docs, text, width))
     kept = [c for c in docs.columns if c != text]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +117,7 @@ def _regions(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
                 for grams in shingle_sets(batch.column(text), width):
                     n = len(grams)
                     copies = n - -(-percent * n // 100) + 1 if n else 0
-                    # Equal ranks keep the order of the hashes, so all documents have one order.
+                    # Within a bucket n-grams follow by hash, so all documents have one order.
                     rank = (ranks.value[_bucket(grams)] << np.uint64(40)) | (grams >> np.uint64(24))
                     order = np.argsort(rank, kind="stable")
                     nodes.append(_identity(grams) if n else None)
@@ -136,13 +137,39 @@ def _common(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in sets], pa.int64())
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of nodes (a, b) with the sizes of their sets' intersection and union."""
+def _measured(pairs: DataFrame, rows: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """Distinct pairs of nodes (a, b) with the sizes of their sets' intersection and union.
+
+    The sets are made anew from one text for each node that occurs in a pair.
+    """
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, _TEXTS_AT_ONCE):
+                found = list(shingle_sets(whole.column("text").slice(start, _TEXTS_AT_ONCE), width))
+                yield pa.RecordBatch.from_arrays([pa.array([_identity(g) for g in found], pa.int64()), pa.array([g.tobytes() for g in found], pa.binary())], ["node", "grams"])
+
+    pairs = stored(pairs.distinct(), "pairs")
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    sample = stored(placed.select("node", "row").join(needed, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")).select("row"), "needed_rows")
+    texts = rows.join(sample, "row", "left_semi").dropDuplicates(["row"]).select("text")
+    sets = stored(texts.mapInArrow(sets_of, "node long, grams binary"), "shingle_sets")
     of = lambda side: sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams"))
     common = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", (F.octet_length("a_grams") / 8 + F.octet_length("b_grams") / 8).cast("long").alias("both"), _common("a_grams", "b_grams").alias("common"))
     return common.select("a", "b", "common", (F.col("both") - F.col("common")).alias("united"))
 
 
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether two documents that meet in a region can be similar.
+
+    Each is a struct of ``n``, the size of its set, and ``at``, the number of n-grams that
+    stand before the region's.  If that is the first region where they meet, those n-grams
+    are not in the other document.
+    """
+    most_common = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
+    return most_common * (100 + percent) >= (F.col(f"{a}.n") + F.col(f"{b}.n")) * percent
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """key, n_shingles and component_id for every row of ``docs``.
 
@@ -153,50 +180,27 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
     placed = stored(_regions(rows, "text", width, percent), "regions")
-    spread = placed.filter("node is not null").select("node", "n_shingles", F.explode("regions").alias("region"))
-    shared = spread.drop("n_shingles").groupBy("region").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("region")
-    met = stored(spread.join(shared, "region").distinct(), "met_regions")
-    # Sets are no more similar than their sizes, so a region falls apart by size.  Each
-    # document goes to its own range and the next, and similar ones share one of them.
-    size_range = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent) * (1 + 1e-9))).cast("long")
-    sized = met.withColumn("range", F.explode(F.array(size_range, size_range + 1))).select("node", F.xxhash64("region", "range").alias("region"))
-    # An original meets others in more regions than its edited copies, whose own n-grams are
-    # the rare ones, so the document with most regions is the one closest to all others.
-    central = met.groupBy("node").agg((F.count(F.lit(1)) + uniform(0, "node")).alias("central"))
-    weighed = sized.join(central, "node")
-    pivots = weighed.groupBy("region").agg(F.max_by("node", "central").alias("pivot"), F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("region", "pivot")
-    shared = stored(sized.join(pivots, "region"), "shared_regions")
-
-    needed = shared.select("node").distinct()
-    sample = placed.select("node", "row").join(needed, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")).select("row")
-
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, _TEXTS_AT_ONCE):
-                found = list(shingle_sets(whole.column("text").slice(start, _TEXTS_AT_ONCE), width))
-                yield pa.RecordBatch.from_arrays([pa.array([_identity(g) for g in found], pa.int64()), pa.array([g.tobytes() for g in found], pa.binary())], ["node", "grams"])
-
-    texts = rows.join(sample, "row", "left_semi").dropDuplicates(["row"]).select("text")
-    sets = stored(texts.mapInArrow(sets_of, "node long, grams binary"), "shingle_sets")
+    spread = placed.filter("node is not null").select("node", F.col("n_shingles").alias("n"), F.posexplode("regions").alias("at", "region"))
+    member = spread.select("region", F.struct("at", "node", "n").alias("doc"))
+    regions = member.groupBy("region").agg(F.min("doc").alias("pivot"), F.min("doc.node").alias("least"), F.max("doc.node").alias("most"))
+    shared = stored(member.join(regions.filter("least != most").select("region", "pivot"), "region").distinct(), "shared_regions")
 
-    to_pivot = stored(_measured(shared.filter("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "pivot_distances")
+    near_pivot = shared.filter("doc.node != pivot.node").filter(_may_be_similar("doc", "pivot", percent))
+    to_pivot = stored(_measured(near_pivot.select(F.col("doc.node").alias("a"), F.col("pivot.node").alias("b")), rows, placed, width), "pivot_distances")
     similar = F.col("common") * 100 >= F.col("united") * percent
     links = to_pivot.filter(similar).select("a", "b")
     groups = stored(connected_components(links), "groups")
 
-    far = (
-        shared.join(to_pivot, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b")), "left")
-        .withColumn("distance", F.coalesce(1 - F.col("common") / F.col("united"), F.lit(0.0)))
-        .select("region", "node", "pivot", "distance")
-        .join(groups.withColumnRenamed("component", "own"), "node", "left")
-        .withColumn("own", F.coalesce("own", "node"))
-    )
-    mixed = far.groupBy("region").agg(F.min("own").alias("least"), F.max("own").alias("most")).filter("least != most").select("region")
-    open_ = stored(far.filter("node != pivot").join(mixed, "region", "left_semi"), "open_regions")
-    x = open_.select("region", F.col("node").alias("a"), F.col("own").alias("own_a"), F.col("distance").alias("to_a"))
-    y = open_.select("region", F.col("node").alias("b"), F.col("own").alias("own_b"), F.col("distance").alias("to_b"))
-    window = (F.col("own_a") < F.col("own_b")) & (F.abs(F.col("to_a") - F.col("to_b")) <= 1 - percent / 100 + 1e-9)
-    across = _measured(x.join(y, "region").filter(window).select("a", "b").distinct(), sets).filter(similar).select("a", "b")
+    grouped = shared.join(groups, F.col("doc.node") == F.col("node"), "left").select("region", "doc", "pivot", F.coalesce("component", "doc.node").alias("own"))
+    mixed = grouped.groupBy("region").agg(F.min("own").alias("least"), F.max("own").alias("most")).filter("least != most").select("region")
+    distance = F.when(F.col("doc.node") == F.col("pivot.node"), 0.0).otherwise(1 - F.col("common") / F.col("united"))
+    far = grouped.join(mixed, "region", "left_semi").join(to_pivot, (F.col("doc.node") == F.col("a")) & (F.col("pivot.node") == F.col("b")), "left")
+    open_ = stored(far.select("region", "doc", "own", distance.alias("distance")), "open_regions")
+    x, y = open_.toDF("region", "x", "own_x", "to_x"), open_.toDF("region", "y", "own_y", "to_y")
+    # Documents that were too far from the pivot to be measured have no distance.
+    window = F.coalesce(F.abs(F.col("to_x") - F.col("to_y")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    met = x.join(y, "region").filter(F.col("own_x") < F.col("own_y")).filter(_may_be_similar("x", "y", percent) & window)
+    across = _measured(met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")), rows, placed, width).filter(similar).select("a", "b")
     joined = connected_components(links.union(across))
 
     nodes = placed.select("key", "n_shingles", "node").join(joined, "node", "left").withColumn("group", F.coalesce("component", "node"))
