@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.batch import wide_forecaster
@@ -82,6 +83,37 @@ def decoded_forecasts(messages: DataFrame) -> DataFrame:
     return messages.select(parsed.alias("m")).select("m.*")
 
 
+def newest_forecasts(forecasts: DataFrame) -> DataFrame:
+    """One row per node: its forecast with the greatest ts_now, with or without a prediction.
+
+    Repeated, late and reordered rows change nothing, on a stream or in a table.
+    """
+    newest = F.max(F.struct("ts_now", "ts_plus_5m", "pred_speed_5m")).alias("newest")
+    return forecasts.groupBy("node_id").agg(newest).select("node_id", "newest.*")
+
+
+def follow_newest_forecasts(
+    spark: SparkSession, topic_folder: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Follow a file-backed forecast topic to its present end and add each node's newest
+    forecast to the Parquet table whenever it changes.
+
+    A micro-batch that is repeated after a failure adds rows that are there already, so read
+    the table with :func:`newest_forecasts`.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(topic_folder).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    newest = newest_forecasts(decoded_forecasts(reader.parquet(topic_folder)))
+    return (
+        newest.writeStream.foreachBatch(lambda rows, _: rows.write.mode("append").parquet(table))
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def publish_forecasts(
     spark: SparkSession,
     inputs: StreamInputs,
@@ -187,3 +219,11 @@ def forecast_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "forecast_publish")
     publish_forecasts(spark, _inputs(spark, data_dir), trained_model(spark, data_dir), f"{run}/topic", f"{run}/checkpoint")
     return topic_rows(spark, f"{run}/topic")
+
+
+def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's newest forecast, from a table that follows the output topic."""
+    run = run_folder(spark, "current_forecasts")
+    publish_forecasts(spark, _inputs(spark, data_dir), trained_model(spark, data_dir), f"{run}/topic", f"{run}/checkpoint")
+    follow_newest_forecasts(spark, f"{run}/topic", f"{run}/table", f"{run}/table_checkpoint").awaitTermination()
+    return newest_forecasts(spark.read.schema(FORECAST_ROW_SCHEMA).parquet(f"{run}/table"))
