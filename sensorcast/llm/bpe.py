@@ -42,8 +42,11 @@ class TrieEncoder:
         self.library = Tokenizer.from_str(content)
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        # For ASCII the tokenizer's split pattern comes down to these classes.
-        self.ascii_pattern = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+        # For ASCII and accented Latin letters the tokenizer's split pattern comes down to these classes.
+        self.latin = re.compile(r"[!-~À-ÖØ-öø-ɏ]+")
+        self.latin_pattern = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zÀ-ÖØ-öø-ɏ]+|[0-9]|[^a-z0-9À-ÖØ-öø-ɏ]+")
+        # These letters as the tokenizer writes their bytes.
+        self.letter_bytes = {c: self.library.pre_tokenizer.pre_tokenize_str(chr(c))[0][0] for c in range(ord("À"), ord("ɏ") + 1)}
         self.rank, made_by = {}, {}
         for r, (a, b) in enumerate(model["merges"]):
             self.rank[ids[a], ids[b]] = r
@@ -161,12 +164,10 @@ class TrieEncoder:
 
     def pieces(self, chunk: str) -> list[str | int]:
         """The words that the tokenizer's rules make of a chunk; special tokens as ids."""
-        if chunk.isascii():
-            low = chunk.lower()
-            if low.isalpha():
-                return [low]
-            if low.isprintable() and "<|" not in low:
-                return self.ascii_pattern.findall(low)
+        low = chunk.lower()
+        if self.latin.fullmatch(low) and "<|" not in low:
+            found = [low] if low.isalpha() else self.latin_pattern.findall(low)
+            return found if low.isascii() else [word.translate(self.letter_bytes) for word in found]
         out: list[str | int] = []
         for part in self.special_pattern.split(chunk) if self.special_pattern else [chunk]:
             if part in self.special:
@@ -196,6 +197,8 @@ def _token_texts(content: str) -> pa.Array:
 def bpe_encode(text: Column | str, tokenizer: str | None = None) -> Column:
     """The ids of a text as an array; null and empty texts give an empty one.
 
+    The same text always has the same ids; the function is declared non-deterministic only
+    so that Spark works it out once where several columns use it.
     ``tokenizer`` is the path of the tokenizer file (see :func:`read_tokenizer`).
     """
     content = read_tokenizer(tokenizer)
@@ -204,7 +207,7 @@ def bpe_encode(text: Column | str, tokenizer: str | None = None) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return id_lists(*_worker_encoder(content).of(texts))
 
-    return encode(text)
+    return encode.asNondeterministic()(text)
 
 
 def bpe_decode(ids: Column | str, tokenizer: str | None = None) -> Column:

@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct chunks kept per Python worker; beyond it the memory starts anew, which changes no result.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 600_000
 #: Texts whose chunks are looked up together.
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 5_000
 
 
 def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -49,10 +49,10 @@ class ChunkIds:
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
         chunks = coded.dictionary.to_pylist()
-        new = sorted(set(chunks).difference(self.known))
+        new = [c for c in chunks if c not in self.known]
         if len(self.known) + len(new) > KEPT_CHUNKS:
             self.known = {"": b""}
-            new = sorted(set(chunks).difference(self.known))
+            new = [c for c in chunks if c]
         self.known.update(zip(new, self.encode(new), strict=True))
         ids = [self.known[c] for c in chunks]
         ends = np.cumsum([0] + [len(i) // 4 for i in ids])
