@@ -28,6 +28,8 @@ from sensorcast.llm.tokens import ChunkIds, id_lists, read_tokenizer
 
 #: Pairs of tokens whose test is remembered.
 KEPT_PAIRS = 500_000
+#: Texts whose tokens are joined together; bounds the memory of decoding.
+DECODED_AT_ONCE = 500
 #: Stands for the end of a word; no tokenizer text holds it.
 WORD_END = "\n"
 
@@ -215,8 +217,7 @@ def bpe_decode(ids: Column | str, tokenizer: str | None = None) -> Column:
     decoder of its own; null gives an empty text, and so do ids outside the vocabulary."""
     content = read_tokenizer(tokenizer)
 
-    @F.arrow_udf(StringType())
-    def decode(lists: pa.Array) -> pa.Array:
+    def joined(lists: pa.Array) -> pa.Array:
         lists = pc.fill_null(lists, pa.scalar([], lists.type)) if lists.null_count else lists
         texts = _token_texts(content)
         ids = lists.flatten().to_numpy(zero_copy_only=False)
@@ -228,4 +229,8 @@ def bpe_decode(ids: Column | str, tokenizer: str | None = None) -> Column:
             words = pc.if_else(pa.array(known == ids), words, "")
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), " ")
 
+    @F.arrow_udf(StringType())
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([joined(lists.slice(i, DECODED_AT_ONCE)) for i in range(0, max(1, len(lists)), DECODED_AT_ONCE)])
+
     return decode(ids)
