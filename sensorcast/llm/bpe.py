@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from sensorcast.llm.tokens import ChunkIds, id_lists, read_tokenizer
@@ -196,6 +196,27 @@ def _token_texts(content: str) -> pa.Array:
     return pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.string())
 
 
+def _encoded(texts: pa.Array, content: str) -> pa.ListArray:
+    return id_lists(*_worker_encoder(content).of(texts))
+
+
+def _joined(lists: pa.Array, content: str) -> pa.Array:
+    lists = pc.fill_null(lists, pa.scalar([], lists.type)) if lists.null_count else lists
+    texts = _token_texts(content)
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    sizes = pc.list_value_length(lists).to_numpy()
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    known = np.where((ids >= 0) & (ids < len(texts)), ids, 0)
+    words = texts.take(pa.array(known.astype(np.int32)))
+    if (known != ids).any():
+        words = pc.if_else(pa.array(known == ids), words, "")
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), " ")
+
+
+def _decoded(lists: pa.Array, content: str) -> pa.Array:
+    return pa.concat_arrays([_joined(lists.slice(i, DECODED_AT_ONCE), content) for i in range(0, max(1, len(lists)), DECODED_AT_ONCE)])
+
+
 def bpe_encode(text: Column | str, tokenizer: str | None = None) -> Column:
     """The ids of a text as an array; null and empty texts give an empty one.
 
@@ -207,7 +228,7 @@ def bpe_encode(text: Column | str, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType(), False))
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(*_worker_encoder(content).of(texts))
+        return _encoded(texts, content)
 
     return encode.asNondeterministic()(text)
 
@@ -217,20 +238,21 @@ def bpe_decode(ids: Column | str, tokenizer: str | None = None) -> Column:
     decoder of its own; null gives an empty text, and so do ids outside the vocabulary."""
     content = read_tokenizer(tokenizer)
 
-    def joined(lists: pa.Array) -> pa.Array:
-        lists = pc.fill_null(lists, pa.scalar([], lists.type)) if lists.null_count else lists
-        texts = _token_texts(content)
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        sizes = pc.list_value_length(lists).to_numpy()
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        known = np.where((ids >= 0) & (ids < len(texts)), ids, 0)
-        words = texts.take(pa.array(known.astype(np.int32)))
-        if (known != ids).any():
-            words = pc.if_else(pa.array(known == ids), words, "")
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), words), " ")
-
     @F.arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([joined(lists.slice(i, DECODED_AT_ONCE)) for i in range(0, max(1, len(lists)), DECODED_AT_ONCE)])
+        return _decoded(lists, content)
 
     return decode(ids)
+
+
+def bpe_round_trip(text: Column | str, tokenizer: str | None = None) -> Column:
+    """A struct of ids, as :func:`bpe_encode` gives them, and decoded, their text by
+    :func:`bpe_decode`.  One Python worker does both, so ids are not sent to a second one."""
+    content = read_tokenizer(tokenizer)
+
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType(), False)), StructField("decoded", StringType())]))
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, content)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, content)], ["ids", "decoded"])
+
+    return round_trip.asNondeterministic()(text)

@@ -15,12 +15,12 @@ from sensorcast.llm.common import read_table
 
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of ids and decoded text."""
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.bpe_encode("text").alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, data_dir, "documents").select("doc_id", bpe.bpe_round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.bpe_decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
