@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +44,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def uniform(seed: int, *columns: Column | str) -> Column:
     """A number in [0, 1) that depends only on the seed and the values."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
+
+
+def text_slices(texts: pa.Array, most_bytes: int = 1 << 23) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``most_bytes`` each; a longer text is a slice of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + most_bytes, side="right")))
+        yield texts.slice(start, end - start)
+        start = end

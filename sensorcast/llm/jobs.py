@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import bpe, jaccard, langid, lines, mix, neighbours, quality, shards, token_files, warc
+from sensorcast.llm import bpe, fingerprints, jaccard, langid, lines, mix, neighbours, quality, shards, token_files, warc
 from sensorcast.llm.common import read_table
 
 
@@ -79,3 +79,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines, exact or similar, that stand elsewhere before."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash over 3-word sequences differs in two bits or fewer."""
+    found = fingerprints.similar_fingerprint_groups(read_table(spark, data_dir, "documents"), width=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
