@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import bpe, fingerprints, jaccard, langid, lines, mix, neighbours, quality, shards, token_files, warc
+from sensorcast.llm import bpe, fingerprints, jaccard, langid, lines, mix, neighbours, phrases, quality, shards, token_files, warc
 from sensorcast.llm.common import read_table
 
 
@@ -85,3 +85,8 @@ def similar_fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFra
     """Groups of documents whose SimHash over 3-word sequences differs in two bits or fewer."""
     found = fingerprints.similar_fingerprint_groups(read_table(spark, data_dir, "documents"), width=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mined_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in each language."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
