@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.batch import run_batch_forecast
-from sensorcast.streaming.jobs import publish_forecasts, replay_table
+from sensorcast.streaming.jobs import archived_inputs, publish_forecasts
 from sensorcast.streaming.pipeline import StreamInputs, encoded_forecast_stream
 from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic, publish_kafka
 from sensorcast.streaming.sources import subscribe
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--streaming", action="store_true", help="run the streaming forecaster instead of the batch job")
     p.add_argument("--bootstrap-servers", help="message broker for the speed/volume topics and the output topic")
     p.add_argument("--replay", action="store_true", help="stream the archived logs in --data instead of topics")
-    p.add_argument("--watermark", help="bound the pairing state, e.g. '1 hour' (default: keep all)")
+    p.add_argument("--keep-unpaired", type=int, help="seconds to wait for a reading's other measure (default: for ever)")
     args = p.parse_args(argv)
 
     spark = SparkSession.builder.appName("sensorcast").getOrCreate()
@@ -46,8 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     model = RidgeModel.load(spark, model_path)
     checkpoint = f"{out}/checkpoints/forecast"
     if args.replay:
-        inputs = StreamInputs(replay_table(spark, t.speed_msgs), replay_table(spark, t.volume_msgs), t.node_static)
-        publish_forecasts(spark, inputs, model, f"{out}/topics/{OUTPUT_TOPIC}", checkpoint, args.watermark)
+        inputs = archived_inputs(spark, t, f"{out}/end_marks")
+        publish_forecasts(spark, inputs, model, f"{out}/topics/{OUTPUT_TOPIC}", checkpoint, args.keep_unpaired)
         return
     if not args.bootstrap_servers:
         p.error("--streaming needs --bootstrap-servers or --replay")
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         t.node_static,
     )
     ensure_topic(args.bootstrap_servers, OUTPUT_TOPIC, partitions=3)
-    query = publish_kafka(encoded_forecast_stream(spark, inputs, model, watermark=args.watermark), args.bootstrap_servers, checkpoint)
+    query = publish_kafka(encoded_forecast_stream(spark, inputs, model, keep_unpaired=args.keep_unpaired), args.bootstrap_servers, checkpoint)
     query.awaitTermination()
 
 

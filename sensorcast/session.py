@@ -7,9 +7,13 @@ every run takes a fresh sub-folder, so runs never clear each other's output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; an error if none is configured."""
@@ -22,3 +26,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path for one run of ``name``."""
     return f"{checkpoint_root(spark)}/sensorcast/{name}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession | None) -> Iterator[None]:
+    """Streams that start within keep their state in RocksDB, which state with several
+    variables per key needs.  A stream keeps the setting it started with."""
+    if spark is None:
+        yield
+        return
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)

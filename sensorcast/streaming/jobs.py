@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.batch import wide_forecaster
 from sensorcast.session import run_folder
+from sensorcast.sources.messages import MESSAGE_SCHEMA
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import DEFAULT_SPEC, STATIC_ATTRIBUTES, FeatureSpec
 from sensorcast.streaming.pipeline import (
@@ -27,16 +28,17 @@ from sensorcast.streaming.pipeline import (
     message_stream_features,
 )
 from sensorcast.streaming.pipeline import stream_features as _stream_features
-from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic_folder, publish_files
-from sensorcast.streaming.sources import replay_files
+from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic_folder, publish_files, started
+from sensorcast.streaming.sources import end_marks, mark_end, replay_files
 from sensorcast.tables import Tables
 
 FORECAST_ROW_SCHEMA = "node_id long, ts_now timestamp, ts_plus_5m timestamp, pred_speed_5m double"
+TOPIC_SCHEMA = "topic string, key string, value string, partition int"
 
 
 def replay_table(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream an archived log table, whether it is one Parquet file or a folder."""
-    files = spark.read.parquet(table_path).inputFiles()
+    files = spark.read.schema(MESSAGE_SCHEMA).parquet(table_path).inputFiles()
     is_file = len(files) == 1 and files[0].rstrip("/").endswith(table_path.rstrip("/").split("/")[-1])
     if is_file:
         folder, name = table_path.rstrip("/").rsplit("/", 1)
@@ -47,21 +49,25 @@ def replay_table(spark: SparkSession, table_path: str, max_files_per_trigger: in
 def run_available(stream: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Run ``stream`` over all available input into a Parquet folder; read it back."""
     run = run_folder(spark, name)
-    q = (
+    writer = (
         stream.writeStream.format("parquet")
         .option("path", f"{run}/out")
         .option("checkpointLocation", f"{run}/checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    started(writer, {"availableNow": True}).awaitTermination()
     return spark.read.schema(stream.schema).parquet(f"{run}/out")
 
 
+def archived_inputs(spark: SparkSession, t: Tables, marks: str) -> StreamInputs:
+    """Both archived logs as streams, complete with their last message.  ``marks`` is a new
+    folder for the times up to which they are complete."""
+    mark_end(spark, marks, t.speed_msgs, t.volume_msgs)
+    return StreamInputs(replay_table(spark, t.speed_msgs), replay_table(spark, t.volume_msgs), t.node_static, end_marks(spark, marks))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> StreamInputs:
-    t = Tables.under(data_dir)
-    return StreamInputs(replay_table(spark, t.speed_msgs), replay_table(spark, t.volume_msgs), t.node_static)
+    return archived_inputs(spark, Tables.under(data_dir), run_folder(spark, "end_marks"))
 
 
 def trained_model(spark: SparkSession, data_dir: str, spec: FeatureSpec = DEFAULT_SPEC) -> RidgeModel:
@@ -74,7 +80,7 @@ def trained_model(spark: SparkSession, data_dir: str, spec: FeatureSpec = DEFAUL
 
 def topic_rows(spark: SparkSession, topic_folder: str) -> DataFrame:
     """Published messages of a file-backed topic: topic, key, value."""
-    return spark.read.parquet(topic_folder).select("topic", "key", "value")
+    return spark.read.schema(TOPIC_SCHEMA).parquet(topic_folder).select("topic", "key", "value")
 
 
 def decoded_forecasts(messages: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def follow_newest_forecasts(
     A micro-batch that is repeated after a failure adds rows that are there already, so read
     the table with :func:`newest_forecasts`.
     """
-    reader = spark.readStream.schema(spark.read.parquet(topic_folder).schema)
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     newest = newest_forecasts(decoded_forecasts(reader.parquet(topic_folder)))
@@ -120,13 +126,13 @@ def publish_forecasts(
     model: RidgeModel,
     topic_folder: str,
     checkpoint: str,
-    watermark: str | None = None,
+    keep_unpaired: int | None = None,
 ) -> None:
     """Run the forecaster over all available messages into the topic folder,
     creating the topic (3 partitions) first when it is missing."""
     ensure_topic_folder(spark, topic_folder, partitions=3)
     q = publish_files(
-        encoded_forecast_stream(spark, inputs, model, DEFAULT_SPEC, watermark),
+        encoded_forecast_stream(spark, inputs, model, DEFAULT_SPEC, keep_unpaired),
         topic_folder,
         checkpoint,
         OUTPUT_TOPIC,
@@ -178,7 +184,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.under(data_dir)
     i = _inputs(spark, data_dir)
     rows = message_stream_features(
-        decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"), static_attributes(spark, t.node_static)
+        decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"), static_attributes(spark, t.node_static), ends=i.ends
     )
     return run_available(rows, spark, "stream_features")
 
@@ -188,14 +194,9 @@ def node_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     the stream's checkpoint: last taken slot and up to 12 most recent speeds."""
     run = run_folder(spark, "node_state_snapshot")
     i = _inputs(spark, data_dir)
-    q = (
-        message_features(decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"))
-        .writeStream.format("noop")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    features = message_features(decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"), ends=i.ends)
+    writer = features.writeStream.format("noop").option("checkpointLocation", f"{run}/checkpoint")
+    started(writer, {"availableNow": True}).awaitTermination()
     return held_state(spark, f"{run}/checkpoint")
 
 
@@ -203,7 +204,7 @@ def stream_features_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream features with per-batch semantics: slot order within each micro-batch,
     no skipping, join state kept forever (results depend on batch boundaries)."""
     t = Tables.under(data_dir)
-    rows = _stream_features(_pairs(spark, data_dir), static_attributes(spark, t.node_static), DEFAULT_SPEC, skip_stale=False)
+    rows = _stream_features(_pairs(spark, data_dir), static_attributes(spark, t.node_static))
     return run_available(rows, spark, "stream_features_per_batch")
 
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +18,10 @@ from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import STREAM_FEATURE_COLUMNS, score_stream_rows
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
-from sensorcast.streaming.state import (
-    MESSAGE_STATE_SCHEMA,
-    STATE_OUTPUT,
-    STATE_SCHEMA,
-    node_message_state_function,
-    node_state_function,
-)
+from sensorcast.streaming.sources import ARRIVAL_DELAY
+from sensorcast.streaming.state import NO_NODE, STATE_OUTPUT, STATE_SCHEMA, NodeFeatures, node_state_function
+
+_MESSAGES_AT_ONCE = 1 << 18
 
 
 def decode_stream(raw: DataFrame, measure: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -58,37 +59,16 @@ def enrich(pairs: DataFrame, static: DataFrame) -> DataFrame:
     )
 
 
-def _state_input(pairs: DataFrame) -> DataFrame:
-    later = F.greatest("s_key", "v_key")
-    earlier = F.least("s_key", "v_key")
-    return pairs.select(
-        "node_id",
-        "slot",
-        "speed",
-        "volume",
-        F.unix_micros(later["arrival"]).alias("a_us"),
-        later["rank"].alias("a_rank"),
-        later["partition"].alias("a_part"),
-        later["offset"].alias("a_off"),
-        F.unix_micros(earlier["arrival"]).alias("o_us"),
-        earlier["rank"].alias("o_rank"),
-        earlier["partition"].alias("o_part"),
-        earlier["offset"].alias("o_off"),
-    )
-
-
-def node_features(pairs: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = True) -> DataFrame:
-    """Per-node lag and trailing-mean features from the held state of recent speeds.
+def node_features(pairs: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per-node lag and trailing-mean features of paired readings, in slot order within each
+    micro-batch and without skipping any.
 
-    Output: node_id, event_ts, speed, volume, lag1_speed, lag6_speed,
-    rolling_mean_1h_speed.  Works on streams (state in the checkpoint) and batches.
+    Output: node_id, event_ts, speed, volume, lag1_speed, lag6_speed, rolling_mean_1h_speed.
     """
     out = (
-        _state_input(pairs)
+        pairs.select("node_id", "slot", "speed", "volume")
         .groupBy("node_id")
-        .applyInPandasWithState(
-            node_state_function(spec, skip_stale), STATE_OUTPUT, STATE_SCHEMA, "append", "NoTimeout"
-        )
+        .applyInPandasWithState(node_state_function(spec), STATE_OUTPUT, STATE_SCHEMA, "append", "NoTimeout")
     )
     return _finish_features(out)
 
@@ -104,92 +84,107 @@ def _finish_features(out: DataFrame) -> DataFrame:
     )
 
 
-def message_features(speed: DataFrame, volume: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def _first_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first message for each node and slot among those that lie close together."""
+
+    def first(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held)
+        rows = rows.take(pc.sort_indices(rows, [(c, "ascending") for c in ("node_id", "slot", "a_us", "a_part", "a_off")]))
+        new = [np.diff(rows.column(c).to_numpy(), prepend=-1 - rows.column(c)[0].as_py()) != 0 for c in ("node_id", "slot")]
+        return rows.filter(pa.array(new[0] | new[1])).to_batches()
+
+    held, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+        if n >= _MESSAGES_AT_ONCE:
+            yield from first(held)
+            held, n = [], 0
+    if held:
+        yield from first(held)
+
+
+def message_features(
+    speed: DataFrame,
+    volume: DataFrame,
+    spec: FeatureSpec = DEFAULT_SPEC,
+    ends: DataFrame | None = None,
+    arrival_delay: str = ARRIVAL_DELAY,
+    keep_unpaired: int | None = None,
+) -> DataFrame:
     """Per-node features straight from the two decoded message streams.
 
-    Same rows as :func:`node_features` over :func:`align_stream` pairs, but pairing and
-    the skip rule share one per-node state, so no join state is kept: a node holds
-    its recent speeds and the first pending message per measure of newer slots.
+    A message counts once both topics hold one that arrived ``arrival_delay`` later, so the
+    rows don't depend on how the topics are cut into micro-batches.  ``ends`` is a stream of
+    times (column ``timestamp``) up to which both topics are known to be complete; it lets the
+    last messages of an archived log count.  See :class:`NodeFeatures` for the rest.
+
+    Repeated messages are reduced in the tasks that read them, so a sensor stuck in a resend
+    loop sends one message per slot to its state.  Streams of these rows need the RocksDB
+    state store; see :func:`sensorcast.session.rocksdb_state`.
     """
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select(
-            "node_id", "slot", "rank", "reading",
-            F.unix_micros(F.col("key.arrival")).alias("a_us"),
-            F.col("key.partition").alias("a_part"),
-            F.col("key.offset").alias("a_off"),
+    columns = "node_id long, slot long, rank int, reading double, arrival timestamp, a_us long, a_part int, a_off long"
+
+    def timed(df: DataFrame) -> DataFrame:
+        key = F.col("key")
+        rows = df.select(
+            "node_id", "slot", "rank", "reading", key["arrival"].alias("arrival"), F.unix_micros(key["arrival"]).alias("a_us"),
+            key["partition"].alias("a_part"), key["offset"].alias("a_off"),
         )
+        rows = rows.mapInArrow(_first_messages, columns)
+        if ends is not None:
+            rows = rows.union(ends.selectExpr(f"{NO_NODE}L", "0L", "0", "0D", "timestamp", "unix_micros(timestamp)", "0", "0L"))
+        return rows.withWatermark("arrival", arrival_delay)
 
-    out = (
-        shape(speed)
-        .unionByName(shape(volume))
-        .groupBy("node_id")
-        .applyInPandasWithState(node_message_state_function(spec), STATE_OUTPUT, MESSAGE_STATE_SCHEMA, "append", "NoTimeout")
-    )
-    return _finish_features(out)
+    both = timed(speed).unionByName(timed(volume))
+    return _finish_features(both.groupBy("node_id").transformWithStateInPandas(NodeFeatures(spec, keep_unpaired), STATE_OUTPUT, "Append", "EventTime"))
 
 
-def stream_features(pairs: DataFrame, static: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = True) -> DataFrame:
-    """Feature rows in the 13-column stream shape (attributes joined after the state)."""
-    return enrich(node_features(pairs, spec, skip_stale), static).select(*STREAM_FEATURE_COLUMNS)
+def stream_features(pairs: DataFrame, static: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """:func:`node_features` in the 13-column stream shape (attributes joined after the state)."""
+    return enrich(node_features(pairs, spec), static).select(*STREAM_FEATURE_COLUMNS)
 
 
-def message_stream_features(speed: DataFrame, volume: DataFrame, static: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Feature rows from decoded message streams via :func:`message_features`."""
-    return enrich(message_features(speed, volume, spec), static).select(*STREAM_FEATURE_COLUMNS)
+def message_stream_features(speed: DataFrame, volume: DataFrame, static: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, **options) -> DataFrame:
+    """:func:`message_features` in the 13-column stream shape; it takes the ``options``."""
+    return enrich(message_features(speed, volume, spec, **options), static).select(*STREAM_FEATURE_COLUMNS)
 
 
 def held_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-node state a feature stream left in its checkpoint (latest batch):
-    node_id, last_slot, last_speeds (newest first, at most ``window``).  Nodes without a
-    taken pair are left out."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    op = meta.where(F.col("operatorName") == "applyInPandasWithState").select("operatorId").first()
-    if op is None:
-        raise ValueError(f"no per-node feature state in checkpoint {checkpoint!r}")
-    state = spark.read.format("statestore").option("operatorId", op["operatorId"]).load(checkpoint)
-    return state.where(F.col("value.groupState.last_slot").isNotNull()).select(
+    """The per-node state that a :func:`message_features` stream left in its checkpoint: node_id,
+    last_slot, last_speeds (newest first, at most ``window``).  Nodes without a taken pair are
+    left out."""
+    state = spark.read.format("statestore").option("stateVarName", "held").load(checkpoint)
+    return state.select(
         F.col("key.node_id").alias("node_id"),
-        F.timestamp_seconds(F.col("value.groupState.last_slot")).alias("last_slot"),
-        F.col("value.groupState.speeds").alias("last_speeds"),
+        F.timestamp_seconds(F.col("value.last_slot")).alias("last_slot"),
+        F.transform("value.speeds", lambda v: F.nanvl(v, F.lit(None).cast("double"))).alias("last_speeds"),
     )
 
 
 @dataclass(frozen=True)
 class StreamInputs:
-    """The two raw message streams and the static table path."""
+    """The two raw message streams, the static table path and, for archived logs, the stream
+    of times up to which they are complete."""
 
     speed: DataFrame
     volume: DataFrame
     static_path: str
+    ends: DataFrame | None = None
 
 
-def forecast_stream(
-    spark: SparkSession,
-    inputs: StreamInputs,
-    model: RidgeModel,
-    spec: FeatureSpec = DEFAULT_SPEC,
-    watermark: str | None = None,
-    skip_stale: bool = True,
-) -> DataFrame:
+def forecast_stream(spark: SparkSession, inputs: StreamInputs, model: RidgeModel, spec: FeatureSpec = DEFAULT_SPEC, keep_unpaired: int | None = None) -> DataFrame:
     """node_id, ts_now, ts_plus_5m, pred_speed_5m for every feature row of the stream."""
     speed, volume = decode_stream(inputs.speed, "speed", spec), decode_stream(inputs.volume, "volume", spec)
     static = static_attributes(spark, inputs.static_path)
-    if skip_stale and watermark is None:
-        features = message_stream_features(speed, volume, static, spec)
-    else:
-        features = stream_features(align_stream(speed, volume, watermark), static, spec, skip_stale)
+    features = message_stream_features(speed, volume, static, spec, ends=inputs.ends, keep_unpaired=keep_unpaired)
     return score_stream_rows(features, model, spec.step_seconds)
 
 
-def encoded_forecast_stream(
-    spark: SparkSession,
-    inputs: StreamInputs,
-    model: RidgeModel,
-    spec: FeatureSpec = DEFAULT_SPEC,
-    watermark: str | None = None,
-) -> DataFrame:
+def encoded_forecast_stream(spark: SparkSession, inputs: StreamInputs, model: RidgeModel, spec: FeatureSpec = DEFAULT_SPEC, keep_unpaired: int | None = None) -> DataFrame:
     """The forecast stream as (key, value) messages for the output topic."""
-    return encode_forecasts(forecast_stream(spark, inputs, model, spec, watermark))
+    return encode_forecasts(forecast_stream(spark, inputs, model, spec, keep_unpaired))
 
 
 __all__ = [

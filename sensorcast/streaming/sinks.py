@@ -5,11 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from sensorcast.session import rocksdb_state
 
 OUTPUT_TOPIC = "traffic"
 
 
+def started(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:
+    """The query, started with the state store that the node features need."""
+    with rocksdb_state(SparkSession.getActiveSession()):
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def ensure_topic(bootstrap_servers: str, topic: str = OUTPUT_TOPIC, partitions: int = 3, replication: int = 1) -> bool:
     """Create the topic if missing; True when created, False when it existed.
 
@@ -63,7 +71,7 @@ def publish_kafka(encoded: DataFrame, bootstrap_servers: str, checkpoint: str, t
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return (w.trigger(**trigger) if trigger else w).start()
+    return started(w, trigger)
 
 
 def publish_files(encoded: DataFrame, folder: str, checkpoint: str, topic: str = OUTPUT_TOPIC, partitions: int = 3, trigger: dict | None = None) -> StreamingQuery:
@@ -85,7 +93,7 @@ def publish_files(encoded: DataFrame, folder: str, checkpoint: str, topic: str =
         .partitionBy("partition")
         .outputMode("append")
     )
-    return (w.trigger(**trigger) if trigger else w).start()
+    return started(w, trigger)
 
 
 def console(rows: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -97,4 +105,4 @@ def console(rows: DataFrame, checkpoint: str, trigger: dict | None = None) -> St
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return (w.trigger(**trigger) if trigger else w).start()
+    return started(w, trigger)

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorcast.sources.messages import MESSAGE_SCHEMA
 
+#: How far behind the newest message of its topic a message may arrive in another partition.
+ARRIVAL_DELAY = "10 seconds"
+
 
 def subscribe(
     spark: SparkSession,
@@ -59,3 +62,18 @@ def replay_files(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)
     return stream.repartition(spread) if spread else stream
+
+
+def mark_end(spark: SparkSession, folder: str, *logs: str) -> None:
+    """Note in ``folder`` that both topics are complete up to the last arrival in the archived
+    ``logs``, and thereby make the folder; without any message there, just make it."""
+    end = f"max(timestamp) + INTERVAL {ARRIVAL_DELAY} + INTERVAL 1 MILLISECOND AS timestamp"
+    marks = spark.createDataFrame([], "timestamp timestamp")
+    for path in logs:
+        marks = marks.union(spark.read.schema(MESSAGE_SCHEMA).parquet(path).selectExpr("timestamp"))
+    marks.selectExpr(end).coalesce(1).write.mode("append").parquet(folder)
+
+
+def end_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """The times noted by :func:`mark_end` as a stream."""
+    return spark.readStream.schema("timestamp timestamp").parquet(folder).where("timestamp IS NOT NULL")

@@ -1,14 +1,10 @@
 """Per-node feature state for the stream: the last taken slot and recent speeds.
 
-Rows of one node in one micro-batch are taken in availability order (when the
-pair's later message arrived: arrival time, speed before volume, partition, offset;
-then slot, then the earlier message).  A pair whose slot is not after the node's last
-taken slot is skipped.  Otherwise, once the node holds ``window`` speeds, a feature
-row is emitted from them; then the pair's speed (null included) joins the held speeds.
-Taking rows in this order makes the result independent of micro-batch boundaries.
-
-Per-batch behaviour is available with ``skip_stale=False``: rows are taken in
-slot order within each micro-batch and never skipped.
+:class:`NodeFeatures` gives the same rows however messages are cut into micro-batches: it
+holds them back until both topics have passed their arrival time, then takes them one by one.
+
+:func:`node_state_function` works on paired readings batch by batch instead: it takes the
+pairs of each micro-batch in slot order and skips none, so its rows depend on the cuts.
 """
 
 from __future__ import annotations
@@ -16,121 +12,128 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor
 
 from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
 
-STATE_INPUT = (
-    "node_id long, slot long, speed double, volume double, "
-    "a_us long, a_rank int, a_part int, a_off long, o_us long, o_rank int, o_part int, o_off long"
-)
 STATE_OUTPUT = (
     "node_id long, slot long, speed double, volume double, "
     "lag1_speed double, lag6_speed double, rolling_mean_1h_speed double"
 )
-STATE_SCHEMA = "last_slot long, speeds array<double>"
+STATE_SCHEMA = "speeds array<double>"
+#: The node of rows that only tell how far the topics are complete.
+NO_NODE = -1
+_MESSAGE_COLUMNS = ["a_us", "rank", "a_part", "a_off", "slot", "reading"]
+_OUTPUT_COLUMNS = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
 
-def node_state_function(spec: FeatureSpec = DEFAULT_SPEC, skip_stale: bool = True):
-    """The function for ``groupBy("node_id").applyInPandasWithState``.
 
-    Self-contained (helpers and constants live in the closure), so it ships to
-    executors by value and needs nothing but pandas there.
-    """
-    window, short, long_ = spec.window, spec.short_lag, spec.long_lag
-    order = ["a_us", "a_rank", "a_part", "a_off", "slot", "o_us", "o_rank", "o_part", "o_off"] if skip_stale else ["slot"]
-    out_columns = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
+def _known(value: float | None) -> float | None:
+    """The value, None for NaN."""
+    return None if value is None or value != value else float(value)
+
 
-    def missing(v) -> bool:
-        return v is None or v != v
+def _feature_row(node: int, slot: int, speed: float | None, volume: float | None, held: list, spec: FeatureSpec) -> tuple | None:
+    """The features of a reading after the ``held`` speeds, newest first; None if they are too few."""
+    if len(held) < spec.window:
+        return None
+    mean = None if None in held else sum(held) / spec.window
+    return (node, slot, speed, volume, held[spec.short_lag - 1], held[spec.long_lag - 1], mean)
+
+
+def node_state_function(spec: FeatureSpec = DEFAULT_SPEC):
+    """The function for ``groupBy("node_id").applyInPandasWithState`` over paired readings."""
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(order, kind="mergesort")
-        if state.exists:
-            last_slot, held = state.get
-            held = list(held or [])
-        else:
-            last_slot, held = None, []
+        pairs = pd.concat(list(batches), ignore_index=True).sort_values("slot", kind="mergesort")
+        held = list(state.get[0] or []) if state.exists else []
         out = []
-        for slot, speed, volume in zip(pdf["slot"].tolist(), pdf["speed"].tolist(), pdf["volume"].tolist()):
-            if skip_stale and last_slot is not None and slot <= last_slot:
-                continue
-            if len(held) >= window:
-                recent = held[:window]
-                mean = None if any(missing(v) for v in recent) else sum(recent) / window
-                out.append((key[0], slot, speed, volume, held[short - 1], held[long_ - 1], mean))
-            held = ([None if missing(speed) else float(speed)] + held)[:window]
-            last_slot = slot if last_slot is None else max(last_slot, slot)
-        state.update((last_slot, held))
-        yield pd.DataFrame(out, columns=out_columns)
+        for slot, speed, volume in zip(pairs["slot"].tolist(), map(_known, pairs["speed"].tolist()), map(_known, pairs["volume"].tolist())):
+            out.append(_feature_row(key[0], slot, speed, volume, held, spec))
+            held = [speed, *held][: spec.window]
+        state.update((held,))
+        yield pd.DataFrame([row for row in out if row], columns=_OUTPUT_COLUMNS)
 
     return step
 
 
-MESSAGE_STATE_INPUT = "node_id long, slot long, rank int, reading double, a_us long, a_part int, a_off long"
-MESSAGE_STATE_SCHEMA = (
-    "last_slot long, speeds array<double>, pending_slots array<long>, pending_ranks array<int>, pending_values array<double>"
-)
-
-
-def node_message_state_function(spec: FeatureSpec = DEFAULT_SPEC):
-    """Per-node state over single messages (both measures), pairing included.
+class NodeFeatures(StatefulProcessor):
+    """Features of one node from its single speed and volume messages.
 
-    Messages are taken in arrival order (arrival time, speed before volume,
-    partition, offset).  A message for a slot at or before the node's last taken slot
-    can only ever form skipped pairs, so it is dropped.  Otherwise, if the other
-    measure's first message for that slot is pending, the pair (the slot's first
-    pair) is taken; else the message is kept pending when it is its measure's first
-    for the slot.  Taking a slot discards pending entries at or before it.
+    Messages wait in the state until the watermark on arrival times has passed them: then no
+    earlier one can come.  They are taken in arrival order (arrival time, speed before volume,
+    partition, offset).  The first message of each measure for a slot counts.  Once both are
+    there, the slot is taken, unless the node has taken it or a later one before: a feature row
+    goes out if the node holds ``spec.window`` speeds, and the slot's speed joins them.
 
-    The output equals pairing every message (a stream-stream join) followed by
-    :func:`node_state_function`, but the state is bounded: the held speeds plus the
-    pending first messages of slots newer than the last taken one.
+    The state has separate entries for the recent speeds, each micro-batch's waiting messages
+    and each slot that lacks one measure, and a micro-batch writes only those that change.  A slot is
+    forgotten when a later one is taken or, with ``keep_unpaired``, so many seconds after its
+    first message; without it, a node that sends one measure only keeps a slot for each.
     """
-    window, short, long_ = spec.window, spec.short_lag, spec.long_lag
-    order = ["a_us", "rank", "a_part", "a_off"]
-    out_columns = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
-    absent = object()
 
-    def missing(v) -> bool:
-        return v is None or v != v
-
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="mergesort")
-        if state.exists:
-            last_slot, held, p_slots, p_ranks, p_values = state.get
-            held = list(held or [])
-            pending: dict[int, list] = {}
-            for s, r, v in zip(p_slots or [], p_ranks or [], p_values or []):
-                pending.setdefault(s, [absent, absent])[r] = v
+    def __init__(self, spec: FeatureSpec = DEFAULT_SPEC, keep_unpaired: int | None = None) -> None:
+        self.spec = spec
+        self.keep_us = None if keep_unpaired is None else keep_unpaired * 1_000_000
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.held = handle.getValueState("held", "last_slot long, speeds array<double>")
+        self.waiting = handle.getListState("waiting", "a_us array<long>, rank array<int>, a_part array<int>, a_off array<long>, slot array<long>, reading array<double>")
+        self.unpaired = handle.getMapState("unpaired", "slot long", "rank int, reading double, a_us long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] != NO_NODE:
+            for part in rows:
+                self.waiting.appendValue(tuple(part[c].tolist() for c in _MESSAGE_COLUMNS))
+                self._wake_after(part["a_us"].min())
+        yield from ()
+
+    def _wake_after(self, arrival_us: int) -> None:
+        self.handle.registerTimer(-(-int(arrival_us) // 1000))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        waiting = sorted(m for part in self.waiting.get() for m in zip(*part, strict=True))
+        ready = [m for m in waiting if m[0] <= passed]
+        if not ready:
+            return
+        later = waiting[len(ready) :]
+        if later:
+            self.waiting.put([tuple(map(list, zip(*later, strict=True)))])
+            self._wake_after(later[0][0])
         else:
-            last_slot, held, pending = None, [], {}
-        out = []
-        for slot, rank, reading in zip(pdf["slot"].tolist(), pdf["rank"].tolist(), pdf["reading"].tolist()):
+            self.waiting.clear()
+        rows = self._take(key[0], ready, passed)
+        if rows:
+            yield pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)
+
+    def _take(self, node: int, messages: list[tuple], passed: int) -> list[tuple]:
+        last_slot, speeds = self.held.get() if self.held.exists() else (None, [])
+        held = [_known(v) for v in speeds]
+        stored = {slot[0]: tuple(first) for slot, first in self.unpaired.iterator()}
+        open_ = dict(stored)
+        out, before = [], last_slot
+        for a_us, rank, _, _, slot, reading in messages:
             if last_slot is not None and slot <= last_slot:
                 continue
-            value = None if missing(reading) else float(reading)
-            entry = pending.setdefault(slot, [absent, absent])
-            other = entry[1 - rank]
-            if other is absent:
-                if entry[rank] is absent:
-                    entry[rank] = value
-                continue
-            speed, volume = (value, other) if rank == 0 else (other, value)
-            if len(held) >= window:
-                recent = held[:window]
-                mean = None if any(missing(v) for v in recent) else sum(recent) / window
-                out.append((key[0], slot, speed, volume, held[short - 1], held[long_ - 1], mean))
-            held = [speed] + held[: window - 1]
-            last_slot = slot
-            pending = {s: e for s, e in pending.items() if s > slot}
-        slots, ranks, values = [], [], []
-        for s, entry in sorted(pending.items()):
-            for r in (0, 1):
-                if entry[r] is not absent:
-                    slots.append(s)
-                    ranks.append(r)
-                    values.append(entry[r])
-        state.update((last_slot, held, slots, ranks, values))
-        yield pd.DataFrame(out, columns=out_columns)
-
-    return step
+            other = open_.get(slot)
+            if other is None:
+                open_[slot] = (rank, _known(reading), a_us)
+            elif other[0] != rank:
+                speed, volume = (_known(reading), _known(other[1])) if rank == 0 else (_known(other[1]), _known(reading))
+                out.append(_feature_row(node, slot, speed, volume, held, self.spec))
+                held = [speed, *held][: self.spec.window]
+                last_slot = slot
+        if last_slot != before:
+            self.held.update((last_slot, held))
+        oldest = None if self.keep_us is None else passed - self.keep_us
+        for slot, first in open_.items():
+            wanted = (last_slot is None or slot > last_slot) and (oldest is None or first[2] > oldest)
+            if wanted and slot not in stored:
+                self.unpaired.updateValue((slot,), first)
+            elif not wanted and slot in stored:
+                self.unpaired.removeKey((slot,))
+        return [row for row in out if row]
+
+    def close(self) -> None:
+        pass

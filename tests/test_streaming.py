@@ -3,29 +3,32 @@ a restart from the checkpoint, and the per-batch mode."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import time
 
+import pyarrow as pa
 import pytest
 
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import FEATURES
-from sensorcast.streaming.jobs import decoded_forecasts, publish_forecasts, run_available, topic_rows
+from sensorcast.streaming.jobs import archived_inputs, decoded_forecasts, publish_forecasts, run_available, topic_rows
 from sensorcast.streaming.pipeline import (
     StreamInputs,
+    _first_messages,
     align_stream,
     decode_stream,
     held_state,
     message_features,
-    node_features,
     stream_features,
 )
-from sensorcast.streaming.sinks import ensure_topic_folder
-from sensorcast.streaming.sources import replay_files
-from tests.helpers import write_log, write_static
+from sensorcast.streaming.sinks import started
+from sensorcast.streaming.sources import end_marks, mark_end, replay_files
+from sensorcast.tables import Tables
+from tests.helpers import message, utc, write_log, write_static
 from tests.test_messages import generated_logs
 
 
@@ -54,17 +57,18 @@ def staged(spark, tmp_path_factory):
     return root, full, st, parts
 
 
-def _write_part(spark, root, i, s, v):
-    write_log(spark, os.path.join(root, "src", "speed", f"part{i}"), s)
-    write_log(spark, os.path.join(root, "src", "volume", f"part{i}"), v)
+def _write_part(spark, src, i, **logs):
+    for measure, records in logs.items():
+        write_log(spark, os.path.join(src, measure, f"part{i}"), records)
     time.sleep(1.1)  # file sources order files by modification time
 
 
-def _inputs(spark, root, st):
+def _inputs(spark, src, st):
     return StreamInputs(
-        replay_files(spark, os.path.join(root, "src", "speed", "*"), max_files_per_trigger=1),
-        replay_files(spark, os.path.join(root, "src", "volume", "*"), max_files_per_trigger=1),
+        replay_files(spark, os.path.join(src, "speed", "*"), max_files_per_trigger=1),
+        replay_files(spark, os.path.join(src, "volume", "*"), max_files_per_trigger=1),
         st,
+        end_marks(spark, os.path.join(src, "ends")),
     )
 
 
@@ -72,31 +76,87 @@ def _model():
     return RidgeModel(1, FEATURES, tuple(0.01 * (i + 1) for i in range(len(FEATURES))), 1.5, 10, 0.1)
 
 
+def _forecast_keys(rows):
+    return sorted((r.node_id, r.ts_now.timestamp(), r.ts_plus_5m.timestamp(), _norm(r.pred_speed_5m)) for r in rows)
+
+
+def _batch_forecasts(spark, full, st):
+    logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
+    return _forecast_keys(logs.forecast_rows(_model()).collect())
+
+
 def test_stream_equals_batch_across_batches_and_restart(spark, staged):
     root, full, st, parts = staged
-    model = _model()
-    topic, ckpt = os.path.join(root, "topic"), os.path.join(root, "ckpt")
-    ensure_topic_folder(spark, topic)
+    src, topic, ckpt = os.path.join(root, "src"), os.path.join(root, "topic"), os.path.join(root, "ckpt")
+    mark_end(spark, os.path.join(src, "ends"))
     for i, (s, v) in enumerate(parts):
-        _write_part(spark, root, i, s, v)
+        _write_part(spark, src, i, speed=s, volume=v)
         if i in (0, 2):  # stop after the first part, restart after the last
-            publish_forecasts(spark, _inputs(spark, root, st), model, topic, ckpt)
+            publish_forecasts(spark, _inputs(spark, src, st), _model(), topic, ckpt)
+    mark_end(spark, os.path.join(src, "ends"), os.path.join(full, "*"))
+    publish_forecasts(spark, _inputs(spark, src, st), _model(), topic, ckpt)
     got = decoded_forecasts(topic_rows(spark, topic)).collect()
-    logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
-    want = logs.forecast_rows(model).collect()
-    def key(r):
-        return (r.node_id, r.ts_now.timestamp(), r.ts_plus_5m.timestamp(), _norm(r.pred_speed_5m))
-
-    assert sorted(map(key, got)) == sorted(map(key, want))
+    assert _forecast_keys(got) == _batch_forecasts(spark, full, st)
     assert len(got) > 50 and any(r.pred_speed_5m is None for r in got)
 
 
+def test_a_topic_may_be_far_ahead_of_the_other(spark, staged, tmp_path):
+    """All volume messages come before the first speed message, and these in uneven parts."""
+    _, full, st, parts = staged
+    src, topic, ckpt = str(tmp_path / "src"), str(tmp_path / "topic"), str(tmp_path / "ckpt")
+    speed = sorted((r for s, _ in parts for r in s), key=lambda r: r[5])
+    mark_end(spark, os.path.join(src, "ends"))
+    _write_part(spark, src, 0, speed=speed[:1], volume=[r for _, v in parts for r in v])
+    publish_forecasts(spark, _inputs(spark, src, st), _model(), topic, ckpt)
+    assert topic_rows(spark, topic).count() == 0
+    for i, (a, b) in enumerate([(1, 5), (5, 700), (700, len(speed))], 1):
+        _write_part(spark, src, i, speed=speed[a:b])
+    publish_forecasts(spark, _inputs(spark, src, st), _model(), topic, ckpt)
+    mark_end(spark, os.path.join(src, "ends"), os.path.join(full, "*"))
+    publish_forecasts(spark, _inputs(spark, src, st), _model(), topic, ckpt)
+    assert _forecast_keys(decoded_forecasts(topic_rows(spark, topic)).collect()) == _batch_forecasts(spark, full, st)
+
+
+def test_no_forecasts_without_messages(spark, staged, tmp_path):
+    _, _, st, parts = staged
+    t = Tables(*[""] * 2, st, write_log(spark, str(tmp_path / "speed"), []), write_log(spark, str(tmp_path / "volume"), parts[0][1]))
+    publish_forecasts(spark, archived_inputs(spark, t, str(tmp_path / "ends")), _model(), str(tmp_path / "topic"), str(tmp_path / "ckpt"))
+    assert decoded_forecasts(topic_rows(spark, str(tmp_path / "topic"))).collect() == []
+
+
+def test_resent_messages_are_reduced_before_the_shuffle():
+    """A made-up resend loop: one message per slot is left of each node."""
+    n = 30_000
+    columns = {"node_id": [3] * n, "slot": [i // 3000 * 300 for i in range(n)], "rank": [0] * n, "reading": [float(i) for i in range(n)]}
+    columns |= {"arrival": [None] * n, "a_us": [5 * n - i for i in range(n)], "a_part": [0] * n, "a_off": list(range(n))}
+    batches = pa.Table.from_pydict(columns).to_batches(max_chunksize=1000)
+    left = pa.Table.from_batches(list(_first_messages(iter(batches))))
+    assert left.column("slot").to_pylist() == [i * 300 for i in range(10)]
+    assert left.column("reading").to_pylist() == [float(i * 3000 + 2999) for i in range(10)]
+    assert list(_first_messages(iter([]))) == []
+
+
+def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
+    """Made-up node that sends its speed only; one slot gets its volume hours later."""
+    at = lambda minutes: utc(2025, 3, 10, 6) + dt.timedelta(minutes=minutes)
+    speed = [message("speed", "node_1", at(5 * i).strftime("%Y-%m-%dT%H:%M:%S"), 40.0 + i, at(5 * i), i) for i in range(60)]
+    volume = [message("volume", "node_1", at(0).strftime("%Y-%m-%dT%H:%M:%S"), 3.0, at(299), 0)]
+    st = write_static(spark, str(tmp_path / "static"), [(50.0, 1.0, 2.0, 1.0)] * 2)
+    t = Tables("", "", st, write_log(spark, str(tmp_path / "speed"), speed), write_log(spark, str(tmp_path / "volume"), volume))
+    i = archived_inputs(spark, t, str(tmp_path / "ends"))
+    ckpt = str(tmp_path / "ckpt")
+    features = message_features(decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"), ends=i.ends, keep_unpaired=3600)
+    started(features.writeStream.format("noop").option("checkpointLocation", ckpt), {"availableNow": True}).awaitTermination()
+    left = spark.read.format("statestore").option("stateVarName", "unpaired").load(ckpt)
+    assert 10 <= left.count() <= 12
+
+
 def test_stream_features_per_batch_mode_runs(spark, staged):
     root, full, st, _ = staged
     s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
     v = replay_files(spark, os.path.join(full, "volume_msgs.parquet"))
     pairs = align_stream(decode_stream(s, "speed"), decode_stream(v, "volume"))
-    rows = run_available(stream_features(pairs, static_attributes(spark, st), skip_stale=False), spark, "test_ref").collect()
+    rows = run_available(stream_features(pairs, static_attributes(spark, st)), spark, "test_ref").collect()
     assert {r.node_id for r in rows} == {0, 1, 2, 5}
 
 
@@ -109,41 +169,14 @@ def test_watermarked_pairing_bounds_state(spark, staged):
     assert len(rows) > 100
 
 
-def test_state_read_back_equals_batch_state(spark, staged):
+def test_features_and_state_equal_batch(spark, staged):
     root, full, st, _ = staged
-    s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
-    v = replay_files(spark, os.path.join(full, "volume_msgs.parquet"))
-    ckpt = os.path.join(root, "state_ckpt")
-    q = (
-        node_features(align_stream(decode_stream(s, "speed"), decode_stream(v, "volume")))
-        .writeStream.format("noop")
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    got = {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in held_state(spark, ckpt).collect()}
-    logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
-    want = {r.node_id: (r.last_slot, [_norm(x) for x in r.last_speeds]) for r in logs.node_state().collect()}
-    assert got == want and len(got) == 4
-
-
-def test_message_state_equals_pair_state(spark, staged):
-    """Pairing inside the node state gives the pair join's rows and state."""
-    root, full, st, _ = staged
-    s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
-    v = replay_files(spark, os.path.join(full, "volume_msgs.parquet"))
+    i = archived_inputs(spark, Tables.under(full), os.path.join(root, "msg_state_ends"))
     ckpt = os.path.join(root, "msg_state_ckpt")
     out = os.path.join(root, "msg_state_out")
-    q = (
-        message_features(decode_stream(s, "speed"), decode_stream(v, "volume"))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    features = message_features(decode_stream(i.speed, "speed"), decode_stream(i.volume, "volume"), ends=i.ends)
+    writer = features.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+    started(writer, {"availableNow": True}).awaitTermination()
     logs = MessageLogs(spark, os.path.join(full, "speed_msgs.parquet"), os.path.join(full, "volume_msgs.parquet"), st)
     cols = ["node_id", "event_ts", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
     got = sorted(tuple(_norm(x) if isinstance(x, float) or x is None else x for x in r) for r in spark.read.parquet(out).select(*cols).collect())
