@@ -6,7 +6,7 @@
     python -m sensorcast --data DIR --out DIR --streaming --replay   # stream the logs in DIR
 
 Batch writes the 5-minute model to OUT/models/forecast_5m and the forecast file to
-OUT/forecast.txt (both overwritten).  Streaming loads that model once, creates the
+OUT/forecast.txt, and the same forecast with node ids as a table to OUT/forecast (all overwritten).  Streaming loads that model once, creates the
 output topic if missing (3 partitions) and publishes keyed JSON forecasts, keeping
 offsets and state in OUT/checkpoints/forecast.
 """
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     out = args.out.rstrip("/")
     model_path = f"{out}/models/forecast_5m"
     if not args.streaming:
-        run_batch_forecast(spark, t.speed_wide, t.volume_wide, t.node_static, model_path, f"{out}/forecast.txt")
+        run_batch_forecast(spark, t.speed_wide, t.volume_wide, t.node_static, model_path, f"{out}/forecast.txt", f"{out}/forecast")
         return
     model = RidgeModel.load(spark, model_path)
     checkpoint = f"{out}/checkpoints/forecast"

@@ -238,7 +238,7 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.under(data_dir)
     run = run_folder(spark, "batch_forecast")
     return run_batch_forecast(
-        spark, t.speed_wide, t.volume_wide, t.node_static, f"{run}/model_5m", f"{run}/forecast.txt", DEFAULT_SPEC
+        spark, t.speed_wide, t.volume_wide, t.node_static, f"{run}/model_5m", f"{run}/forecast.txt", f"{run}/forecast", DEFAULT_SPEC
     )
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorcast.sources.wide import TIME_COLUMN, FileGroup, WideTable, deduplicated, node_id_from_column, quoted
 
 
-
 @dataclass(frozen=True)
 class NodePair:
     node_id: int
@@ -60,12 +60,12 @@ def wide_to_long(
 ) -> DataFrame:
     """Readings ``(timestamp, node_id, speed, volume)``, NaN turned into null.
 
-    dedupe=True collapses identical repeated steps per table first (and fails on
-    differing ones); dedupe=False keeps repeated rows, which then multiply in the join.
-    Times present in only one table are dropped.
+    dedupe=True gives one reading per node and time: copies count once, within a file and
+    where files overlap, and differing copies fail the job.  dedupe=False keeps repeated rows,
+    which then multiply in the join.  Times present in only one table are dropped.
     """
-    parts = []
-    for sgroup, vgroup, nodes in pair_nodes(speed, volume):
+    parts, pairs = [], pair_nodes(speed, volume)
+    for sgroup, vgroup, nodes in pairs:
         s = _prepared(spark, speed, sgroup, "speed_wide", dedupe).selectExpr(
             TIME_COLUMN, *[f"{quoted(p.speed_column)} AS s{i}" for i, p in enumerate(nodes)]
         )
@@ -84,7 +84,16 @@ def wide_to_long(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    held = [p.node_id for _, _, nodes in pairs for p in nodes]
+    return _one_per_time(out) if dedupe and len(set(held)) < len(held) else out
+
+
+def _one_per_time(readings: DataFrame) -> DataFrame:
+    """Readings of nodes that several file layouts hold, each counted once."""
+    values = "struct(speed, volume)"
+    copies = readings.groupBy(TIME_COLUMN, "node_id").agg(F.expr(f"min({values})").alias("_lo"), F.expr(f"max({values})").alias("_hi"))
+    message = f"concat('files differ for node ', node_id, ' at time step ', {TIME_COLUMN})"
+    return copies.where(f"CASE WHEN _lo <=> _hi THEN true ELSE raise_error({message}) END").selectExpr(TIME_COLUMN, "node_id", "_lo.*")
 
 
 def wide_align(spark: SparkSession, speed: WideTable, volume: WideTable) -> DataFrame:

@@ -8,18 +8,21 @@ label's standard deviation, the weights solve::
 
     (C + (reg_param / s) * diag(C)) w = c,   intercept = mean(y) - mean(x) . w
 
-The moments of every horizon come from one ``groupBy(horizon)`` aggregation with
-map-side partial aggregation, so the training table is scanned once for all six
-models; only 6 x ~90 numbers reach the driver, which solves the 11 x 11 systems.
+The moments of all horizons come from one pass over the feature rows.  Every task sums up its
+rows around its own means, and these parts are merged, so nothing is cached and a small spread
+around a large mean is not rounded away.  Only one row per horizon reaches the driver, which
+solves the 11 x 11 systems.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,36 +80,76 @@ class RidgeModel:
         return json.dumps(self.__dict__)
 
 
-def _moment_aggregates(features: tuple[str, ...], centre: list[float]) -> list[Column]:
-    """Count, sums and sums of cross-products of features and label.
+@dataclass(frozen=True)
+class Moments:
+    """Number of rows, mean of each column and sums of products of deviations from the means.
 
-    Plain sums keep the aggregation buffer to one double per entry, which keeps the
-    generated aggregation code small and fast.  Values are taken from ``centre``, near
-    their means, so that a small spread around a large mean is not rounded away.
-    Written as SQL text: ~90 expressions parse in one call each.
+    The columns are the features, in order, and the label.
     """
-    x = [f"(CAST(`{f}` AS DOUBLE) - {c!r}D)" for f, c in zip((*features, "label"), centre)]
-    aggs = [F.expr("count(1)").alias("n")]
-    aggs += [F.expr(f"sum({v})").alias(f"s{i}") for i, v in enumerate(x)]
-    for i in range(len(x)):
-        for j in range(i, len(x)):
-            aggs.append(F.expr(f"sum({x[i]} * {x[j]})").alias(f"p{i}_{j}"))
-    return aggs
-
-
-def _moments(r, k: int, centre: list[float]) -> tuple[int, np.ndarray, float, float, np.ndarray, np.ndarray]:
-    """(n, mean_x, mean_y, var_y, cov_xx, cov_xy) from one aggregated row."""
-    n = int(r["n"])
-    s = np.array([r[f"s{i}"] for i in range(k + 1)], dtype=float) / n
-    p = np.zeros((k + 1, k + 1))
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            p[i, j] = p[j, i] = r[f"p{i}_{j}"] / n
-    cov = p - np.outer(s, s)
-    # What is left of a constant's variance is rounding, tiny against its second moment.
-    cov[np.diag_indices(k + 1)] = np.where(cov.diagonal() > 1e-12 * p.diagonal(), cov.diagonal(), 0.0)
-    mean = s + np.array(centre)
-    return n, mean[:k], float(mean[k]), float(cov[k, k]), cov[:k, :k], cov[:k, k]
+
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "Moments":
+        if not len(rows):
+            return cls(0, np.zeros(rows.shape[1]), np.zeros((rows.shape[1],) * 2))
+        # Measured from the first row, a constant column has exactly no variance.
+        near = rows - rows[0]
+        away = near - near.mean(axis=0)
+        return cls(len(rows), rows[0] + near.mean(axis=0), away.T @ away)
+
+    def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together."""
+        if not self.n or not other.n:
+            return self if self.n else other
+        n, apart = self.n + other.n, other.mean - self.mean
+        return Moments(n, self.mean + apart * (other.n / n), self.scatter + other.scatter + np.outer(apart, apart) * (self.n * other.n / n))
+
+
+_MOMENTS_SCHEMA = "horizon int, n long, mean array<double>, scatter array<double>"
+
+
+def _moments_table(moments: dict[int, Moments]) -> pa.Table:
+    columns = [[m.n for m in moments.values()], [m.mean for m in moments.values()], [m.scatter.ravel() for m in moments.values()]]
+    kinds = (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64()))
+    arrays = [pa.array(list(moments), pa.int32()), *(pa.array(c, k) for c, k in zip(columns, kinds))]
+    return pa.Table.from_arrays(arrays, ["horizon", "n", "mean", "scatter"])
+
+
+def _merged_rows(rows: list[dict]) -> Moments:
+    total = None
+    for r in rows:
+        mean = np.array(r["mean"], dtype=float)
+        part = Moments(r["n"], mean, np.array(r["scatter"], dtype=float).reshape(len(mean), len(mean)))
+        total = part if total is None else total.merged(part)
+    return total
+
+
+def horizon_moments(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, features: tuple[str, ...] = FEATURES) -> dict[int, Moments]:
+    """Moments of the features and ``label_<h>`` over the rows that have this label, for each
+    horizon with such rows.  The features must not be null."""
+    labels = [f"label_{h}" for h in spec.horizons]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, Moments] = {}
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]
+            x = np.column_stack(columns[: len(features)])
+            for h, y in zip(spec.horizons, columns[len(features) :]):
+                known = ~np.isnan(y)
+                part = Moments.of(np.column_stack([x[known], y[known]]))
+                total[h] = total[h].merged(part) if h in total else part
+        yield from _moments_table({h: m for h, m in total.items() if m.n}).to_batches()
+
+    def merge(parts: pa.Table) -> pa.Table:
+        return _moments_table({parts.column("horizon")[0].as_py(): _merged_rows(parts.to_pylist())})
+
+    # One row per task and horizon is merged there.
+    used = rows.select(*[F.col(c).cast("double") for c in (*features, *labels)])
+    merged = used.mapInArrow(add, _MOMENTS_SCHEMA).groupBy("horizon").applyInArrow(merge, _MOMENTS_SCHEMA)
+    return {r["horizon"]: _merged_rows([r.asDict()]) for r in merged.collect()}
 
 
 def solve_ridge(
@@ -138,34 +181,24 @@ def solve_ridge(
     return [float(v) for v in w], intercept
 
 
-def fit_horizon_models(
-    training: DataFrame,
-    spec: FeatureSpec = DEFAULT_SPEC,
-    features: tuple[str, ...] = FEATURES,
-) -> dict[int, RidgeModel]:
-    """Fit one ridge model per horizon from rows (horizon, label, features...).
+def ridge_model(horizon: int, moments: Moments | None, reg_param: float, features: tuple[str, ...] = FEATURES) -> RidgeModel:
+    """The model for rows of these moments; null weights without any."""
+    k = len(features)
+    if moments is None:
+        return RidgeModel(horizon, features, (None,) * k, None, 0, reg_param)
+    mean, cov = moments.mean, moments.scatter / moments.n
+    weights, intercept = solve_ridge(moments.n, mean[:k], float(mean[k]), float(cov[k, k]), cov[:k, :k], cov[:k, k], reg_param)
+    return RidgeModel(horizon, features, tuple(weights), intercept, moments.n, reg_param)
+
 
-    The caller filters the rows to those used for training (labelled, complete, in
-    the training split).  Horizons without rows get null weights.
+def fit_horizon_models(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, features: tuple[str, ...] = FEATURES) -> dict[int, RidgeModel]:
+    """One ridge model per horizon from feature rows with ``label_<h>`` columns.
+
+    The caller filters the rows to those used for training (complete, in the training split).
+    A row counts for the horizons whose label it has.
     """
-    k = len(features)
-    used = training.select("horizon", "label", *features).persist()
-    try:
-        means = used.agg(*(F.avg(F.col(c).cast("double")) for c in (*features, "label"))).first()
-        centre = [float(m or 0.0) for m in means]
-        stats = {r["horizon"]: r for r in used.groupBy("horizon").agg(*_moment_aggregates(features, centre)).collect()}
-    finally:
-        used.unpersist()
-    models: dict[int, RidgeModel] = {}
-    for h in spec.horizons:
-        r = stats.get(h)
-        if r is None or r["n"] == 0:
-            models[h] = RidgeModel(h, features, (None,) * k, None, 0, spec.reg_param)
-            continue
-        n, mean_x, mean_y, var_y, cov_xx, cov_xy = _moments(r, k, centre)
-        weights, intercept = solve_ridge(n, mean_x, mean_y, var_y, cov_xx, cov_xy, spec.reg_param)
-        models[h] = RidgeModel(h, features, tuple(weights), intercept, n, spec.reg_param)
-    return models
+    moments = horizon_moments(rows, spec, features)
+    return {h: ridge_model(h, moments.get(h), spec.reg_param, features) for h in spec.horizons}
 
 
 def horizon_prediction(models: dict[int, RidgeModel], horizon_col: str = "horizon") -> Column:

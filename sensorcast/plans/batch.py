@@ -5,11 +5,10 @@ Plan shape (one exchange on the readings):
     wide scans -> step de-duplication (tiny aggregate) -> join on time while wide
     -> unpivot -> join static attributes (broadcast by size, else shuffled on node_id)
     -> one node window: lags, trailing mean, labels for six horizons, latest flag
-    -> (a) groupBy(horizon) moments -> six ridge models on the driver
+    -> (a) moments per task, merged per horizon -> six ridge models on the driver
     -> (b) latest row per node scored with all six models (projection only)
 
-Nothing stays cached: (a) keeps its training rows while it fits, and (b) reads the history
-again, so a forecast never comes from data that has been replaced.
+Nothing is cached: (b) reads the history again.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators.align import wide_to_long
 from sensorcast.operators.features import add_calendar, feature_rows, select_feature_columns, sequence_frame
-from sensorcast.operators.labels import labelled_rows
+from sensorcast.operators.labels import complete, is_train, labelled_rows
 from sensorcast.operators.ridge import RidgeModel, fit_horizon_models, horizon_prediction
 from sensorcast.sources.static import static_attributes
 from sensorcast.sources.wide import scan_wide
@@ -73,7 +72,7 @@ class Forecaster:
     def models(self) -> dict[int, RidgeModel]:
         """Six ridge models fitted on complete, labelled rows of the training split."""
         if self._models is None:
-            train = self.training_rows().where(F.col("complete") & F.col("is_train"))
+            train = self.feature_rows_with_labels().where(complete() & is_train(self.spec))
             self._models = fit_horizon_models(train, self.spec)
         return self._models
 
@@ -222,16 +221,19 @@ def run_batch_forecast(
     static_path: str,
     model_path: str,
     forecast_path: str,
+    rows_path: str,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """The batch job: fit six models, save the first horizon's model (overwriting),
-    write the forecast text file (overwriting) and return the forecast rows."""
+    """The batch job: fit six models, save the first horizon's model, and write the forecast as
+    a table to ``rows_path`` and from there as a text file, all overwriting; return the table."""
     fc = wide_forecaster(spark, speed_path, volume_path, static_path, spec)
     models = fc.models()
     models[spec.horizons[0]].save(spark, model_path)
     forecast = fc.forecast()
-    write_forecast_text(forecast, forecast_path, spec)
-    return forecast
+    forecast.write.mode("overwrite").parquet(rows_path)
+    written = spark.read.schema(forecast.schema).parquet(rows_path)
+    write_forecast_text(written, forecast_path, spec)
+    return written
 
 
 __all__ = [

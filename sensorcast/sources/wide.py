@@ -1,15 +1,18 @@
 """Wide measure tables: one row per time step, one ``node_<n>`` column per sensor.
 
-A table may span several Parquet files holding different node columns.  Files are
-grouped by their column list, and each group is read as one DataFrame, so the number
-of Spark relations grows with the number of distinct layouts, not with file count.
+A table may span several Parquet files holding different node columns.  Tasks read the
+files' column lists; files that share one are read as one DataFrame, so the work on the
+driver grows with the number of distinct layouts, not with file count.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,22 +64,27 @@ class WideTable:
         return list(seen.values())
 
 
+def _column_lists(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """path and columns of Parquet files given as path and content."""
+    for batch in files:
+        columns = [pq.read_schema(pa.BufferReader(content.as_buffer())).names for content in batch.column("content")]
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(columns, pa.list_(pa.string()))], ["path", "columns"])
+
+
 def scan_wide(spark: SparkSession, path: str) -> WideTable:
     """Discover the files of a wide table and group them by column layout."""
     whole = spark.read.parquet(path)
-    files = sorted(whole.inputFiles())
-    by_layout: dict[tuple[str, ...], list[str]] = {}
+    files = whole.inputFiles()
     if len(files) == 1:
-        by_layout[tuple(whole.columns)] = files
+        groups = [FileGroup(tuple(whole.columns), tuple(files), whole)]
     else:
-        for f in files:
-            by_layout.setdefault(tuple(spark.read.parquet(f).columns), []).append(f)
-    groups = []
-    for cols, fs in by_layout.items():
-        if TIME_COLUMN not in cols:
-            raise ValueError(f"wide table {path!r}: file {fs[0]!r} has no {TIME_COLUMN!r} column")
-        groups.append(FileGroup(columns=cols, files=tuple(fs), frame=whole if len(files) == 1 else None))
-    groups.sort(key=lambda g: g.files[0])
+        contents = spark.read.format("binaryFile").load(path).select("path", "content")
+        layouts = contents.mapInArrow(_column_lists, "path string, columns array<string>")
+        found = layouts.groupBy("columns").agg(F.sort_array(F.collect_list("path")).alias("files")).collect()
+        groups = sorted((FileGroup(tuple(r["columns"]), tuple(r["files"])) for r in found), key=lambda g: g.files[0])
+    for group in groups:
+        if TIME_COLUMN not in group.columns:
+            raise ValueError(f"wide table {path!r}: file {group.files[0]!r} has no {TIME_COLUMN!r} column")
     return WideTable(path=path, groups=tuple(groups))
 
 

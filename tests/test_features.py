@@ -166,6 +166,26 @@ def test_multi_file_wide_tables(spark, tmp_path):
     assert len(sample) == 1 and sample[0].volume == 10.0
 
 
+def test_overlapping_files_count_once(spark, tmp_path):
+    """The files of the history overlap by some steps and hold different columns."""
+    rows = ramp_rows(n_nodes=3, n=28)
+    vol = volume_rows(rows)
+    sdir, vdir = str(tmp_path / "speed wide"), str(tmp_path / "volume")
+    write_wide(spark, sdir, [{k: r[k] for k in ("timestamp", "node_0", "node_1")} for r in rows[:16]], "a")
+    write_wide(spark, sdir, [{k: r[k] for k in ("timestamp", "node_0", "node_1")} for r in rows[12:20]], "b")
+    write_wide(spark, sdir, [{k: r[k] for k in ("timestamp", "node_2", "node_0")} for r in rows[14:]], "c")
+    write_wide(spark, vdir, vol[:15], "a")
+    write_wide(spark, vdir, [{k: r[k] for k in ("timestamp", "node_2", "node_1", "node_0")} for r in vol[13:]], "b")
+    assert [len(g.files) for g in scan_wide(spark, sdir).groups] == [2, 1]
+    long = wide_to_long(spark, scan_wide(spark, sdir), scan_wide(spark, vdir))
+    found = sorted((r.node_id, r.timestamp.timestamp(), r.speed, r.volume) for r in long.collect())
+    held = {0: range(28), 1: range(20), 2: range(14, 28)}
+    assert found == [(n, rows[i]["timestamp"].timestamp(), rows[i][f"node_{n}"], 10.0) for n, steps in held.items() for i in steps]
+    write_wide(spark, sdir, [{"timestamp": rows[3]["timestamp"], "node_0": 1.0}], "d")
+    with pytest.raises(Exception, match="files differ for node 0"):
+        wide_to_long(spark, scan_wide(spark, sdir), scan_wide(spark, vdir)).collect()
+
+
 def test_zero_fill_completes_rows(spark, folder):
     speeds = [float(i + 1) for i in range(14)]
     speeds[6] = None

@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from sensorcast.operators.ridge import RidgeModel, fit_horizon_models
+from sensorcast.operators.ridge import Moments, RidgeModel, fit_horizon_models
 from sensorcast.plans.batch import wide_forecaster
 from sensorcast.spec import FEATURES, FeatureSpec
 from sensorcast.tables import Tables
@@ -82,6 +82,17 @@ def test_forecast_learns_a_trend(spark, tmp_path):
 
 
 def test_no_training_rows_gives_null_model(spark):
-    df = spark.createDataFrame([], "horizon int, label double, " + ", ".join(f"{f} double" for f in FEATURES))
+    df = spark.createDataFrame([], ", ".join(f"{f} double" for f in (*FEATURES, *(f"label_{h}" for h in range(1, 7)))))
     models = fit_horizon_models(df)
     assert all(m.intercept is None and m.n_train == 0 for m in models.values())
+
+
+def test_moments_merge_without_rounding():
+    """Columns with a large mean and a tiny spread, and one that is constant."""
+    rng = np.random.default_rng(4)
+    rows = np.column_stack([1e9 + rng.normal(size=900), np.full(900, 0.1), rng.normal(size=900)])
+    parts = [Moments.of(rows[a:b]) for a, b in ((0, 1), (1, 1), (1, 700), (700, 900))]
+    merged = parts[0].merged(parts[1]).merged(parts[2].merged(parts[3]))
+    assert merged.n == 900 and merged.scatter[1, 1] == 0
+    exact = rows - np.array([1e9, 0.1, 0])
+    assert np.allclose(merged.scatter / 900, np.cov(exact, rowvar=False, bias=True), rtol=1e-6, atol=1e-9)
