@@ -7,6 +7,8 @@ folder inside the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from sensorcast.operators.encode import encode_wide, first_messages_of, send_his
 from sensorcast.operators.features import add_calendar, reading_gaps as _reading_gaps, sequence_frame
 from sensorcast.operators.labels import horizon_labels as _horizon_labels
 from sensorcast.operators.labels import complete, is_train
+from sensorcast.operators.model_store import ModelStore
 from sensorcast.operators.ridge import RidgeModel, weights_frame
 from sensorcast.plans.batch import (
     Forecaster,
@@ -31,6 +34,8 @@ from sensorcast.plans.batch import (
     write_forecast_text,
 )
 from sensorcast.plans.messages import MessageLogs, score_stream_rows
+from sensorcast.plans.messages import forecast_drift as _forecast_drift
+from sensorcast.plans.refresh import refresh_models, whole_series
 from sensorcast.session import run_folder
 from sensorcast.sources.messages import decode, parsed_payloads, quarantine, read_log
 from sensorcast.sources.static import static_attributes, static_row_ids as _static_row_ids
@@ -388,3 +393,17 @@ def encode_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live forecast against the speed reported for its target slot."""
     return _logs(spark, data_dir).live_forecast_errors(_saved_model(spark, data_dir))
+
+
+def forecast_drift(spark: SparkSession, data_dir: str, hours: int = 6) -> DataFrame:
+    """Each node's mean absolute forecast error against that of the same hours the day before."""
+    return _forecast_drift(live_forecast_errors(spark, data_dir), hours)
+
+
+# ---- history and messages together -------------------------------------------------
+def model_refresh(spark: SparkSession, data_dir: str, cut: dt.datetime = dt.datetime(2025, 3, 11, 6, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Fit new models on all readings before ``cut``, save them beside those of the batch
+    forecast, and compare both on the readings after it."""
+    store = ModelStore(spark, run_folder(spark, "models"))
+    store.use(store.add(_forecaster(spark, data_dir).models()))
+    return refresh_models(whole_series(spark, Tables.under(data_dir)), store, int(cut.timestamp()))[1]

@@ -152,4 +152,24 @@ class MessageLogs:
             )
         )
 
-__all__ = ["MessageLogs", "STREAM_FEATURE_COLUMNS", "score_stream_rows"]
+
+def forecast_drift(errors: DataFrame, hours: int = 6) -> DataFrame:
+    """How each node's recent forecasts compare with those of the same hours a day before.
+
+    ``errors`` are rows of :meth:`MessageLogs.live_forecast_errors`.  For each of them: n and mae
+    over the node's rows of the last ``hours``, itself included, n_before and mae_before over
+    those exactly one day earlier, and drift = mae / mae_before.  The windows go by time, so after
+    a gap they hold fewer rows.
+    """
+    seconds, day = hours * 3600, 24 * 3600
+    by_time = Window.partitionBy("node_id").orderBy(F.unix_seconds("ts_now"))
+    now, before = by_time.rangeBetween(1 - seconds, 0), by_time.rangeBetween(1 - seconds - day, -day)
+    size = F.abs("error")
+    return errors.select(
+        "node_id", "ts_now",
+        F.count(size).over(now).alias("n"), F.avg(size).over(now).alias("mae"),
+        F.count(size).over(before).alias("n_before"), F.avg(size).over(before).alias("mae_before"),
+    ).withColumn("drift", F.try_divide("mae", "mae_before"))
+
+
+__all__ = ["MessageLogs", "STREAM_FEATURE_COLUMNS", "forecast_drift", "score_stream_rows"]

@@ -23,12 +23,13 @@ from sensorcast.streaming.pipeline import (
     decode_stream,
     encoded_forecast_stream,
     enrich,
+    forecast_stream,
     held_state,
     message_features,
     message_stream_features,
 )
 from sensorcast.streaming.pipeline import stream_features as _stream_features
-from sensorcast.streaming.sinks import OUTPUT_TOPIC, ensure_topic_folder, publish_files, started
+from sensorcast.streaming.sinks import OUTPUT_TOPIC, console, ensure_topic_folder, publish_files, started
 from sensorcast.streaming.sources import end_marks, mark_end, replay_files
 from sensorcast.tables import Tables
 
@@ -228,3 +229,25 @@ def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_forecasts(spark, _inputs(spark, data_dir), trained_model(spark, data_dir), f"{run}/topic", f"{run}/checkpoint")
     follow_newest_forecasts(spark, f"{run}/topic", f"{run}/table", f"{run}/table_checkpoint").awaitTermination()
     return newest_forecasts(spark.read.schema(FORECAST_ROW_SCHEMA).parquet(f"{run}/table"))
+
+
+def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print all forecasts; batch_id and rows_printed of each micro-batch."""
+    stream = forecast_stream(spark, _inputs(spark, data_dir), trained_model(spark, data_dir))
+    query = console(stream, run_folder(spark, "console_sink") + "/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    printed = [(p["batchId"], p["sink"]["numOutputRows"]) for p in query.recentProgress]
+    return spark.createDataFrame(printed, "batch_id long, rows_printed long")
+
+
+def ensure_output_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the output topic, publish the forecasts to it, which finds it there, and list its
+    partitions with the messages that each one holds."""
+    run = run_folder(spark, "ensure_output_topic")
+    created = ensure_topic_folder(spark, f"{run}/topic", partitions=3)
+    publish_forecasts(spark, _inputs(spark, data_dir), trained_model(spark, data_dir), f"{run}/topic", f"{run}/checkpoint")
+    held = spark.read.schema(TOPIC_SCHEMA).parquet(f"{run}/topic").groupBy("partition").agg(F.count(F.lit(1)).alias("messages"))
+    partitions = spark.range(3).select(F.col("id").cast("int").alias("partition"))
+    return partitions.join(held, "partition", "left").select(
+        F.lit(OUTPUT_TOPIC).alias("topic"), "partition", F.lit(created).alias("created"), F.coalesce("messages", F.lit(0)).alias("messages")
+    )

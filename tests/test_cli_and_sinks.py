@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from sensorcast.__main__ import main
-from sensorcast.streaming.jobs import replay_table, topic_rows
-from sensorcast.streaming.pipeline import decode_stream
-from sensorcast.streaming.sinks import console, ensure_topic_folder
-from sensorcast.tables import Tables
+from sensorcast.jobs import message_backfill_forecast
+from sensorcast.streaming.jobs import ensure_output_topic, topic_rows
+from sensorcast.streaming.sinks import ensure_topic_folder
 
 
 def test_command_line_batch_then_replayed_stream(spark, small_dir, tmp_path):
@@ -29,8 +30,26 @@ def test_topic_folder_is_created_once(spark, tmp_path):
     assert ensure_topic_folder(spark, folder, 3) is False
 
 
-def test_console_sink_prints_batches(spark, small_dir, tmp_path, capfd):
-    rows = decode_stream(replay_table(spark, Tables.under(small_dir).speed_msgs), "speed").select("node_id", "event_ts")
-    q = console(rows, str(tmp_path / "ckpt"), trigger={"availableNow": True})
-    q.awaitTermination()
-    assert q.lastProgress["numInputRows"] > 0
+PRINTING = """
+import sys
+from pyspark.sql import SparkSession
+from sensorcast.streaming.jobs import console_sink
+settings = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "4", "spark.checkpoint.dir": sys.argv[2]}
+spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+print("counted", sum(r.rows_printed for r in console_sink(spark, sys.argv[1]).collect()))
+"""
+
+
+def test_console_prints_every_forecast(spark, small_dir, tmp_path):
+    """In a process of its own, whose output can be read."""
+    run = subprocess.run([sys.executable, "-c", PRINTING, small_dir, str(tmp_path)], capture_output=True, text=True, check=True)
+    rows = [line.split("|")[1:-1] for line in run.stdout.splitlines() if line.startswith("|") and "node_id" not in line]
+    want = message_backfill_forecast(spark, small_dir).collect()
+    assert sorted(int(r[0]) for r in rows) == sorted(r.node_id for r in want)
+    assert f"counted {len(want)}" in run.stdout
+
+
+def test_published_messages_lie_in_the_topics_partitions(spark, small_dir):
+    found = ensure_output_topic(spark, small_dir).orderBy("partition").collect()
+    assert [(r.topic, r.partition, r.created) for r in found] == [("traffic", p, True) for p in range(3)]
+    assert sum(r.messages for r in found) == message_backfill_forecast(spark, small_dir).count()

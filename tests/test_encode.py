@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import json
 import math
+from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from sensorcast.__main__ import main
+from sensorcast.jobs import encode_readings_both, replay_history, wide_align
+from sensorcast.operators import encode
 from sensorcast.operators.encode import encode_forecasts, encode_wide, first_messages_of
 from sensorcast.plans.batch import forecast_lines, write_forecast_text
 from sensorcast.sources.wide import scan_wide
@@ -64,3 +70,59 @@ def test_forecast_messages(spark):
     got = {r.key: r.value for r in encode_forecasts(df).collect()}
     assert got["7"] == '{"node_id":7,"ts_now":"2025-03-10T06:00:00.000Z","ts_plus_5m":"2025-03-10T06:05:00.000Z","pred_speed_5m":41.5}'
     assert json.loads(got["8"]) == {"node_id": 8, "ts_now": "2025-03-10T06:00:00.000Z", "ts_plus_5m": "2025-03-10T06:05:00.000Z"}
+
+
+def _history(small_dir) -> dict[str, dict[str, list[str]]]:
+    """The messages of each topic and key in time order."""
+    t, out = Tables.under(small_dir), {}
+    for topic, path in (("speed", t.speed_wide), ("volume", t.volume_wide)):
+        wide = pd.read_parquet(path).sort_values("timestamp", kind="mergesort")
+        out[topic] = {c: [_replay_text(ts, c, v) for ts, v in zip(wide["timestamp"], wide[c])] for c in wide.columns if c != "timestamp"}
+    return out
+
+
+def test_both_tables_are_encoded(spark, small_dir):
+    found = sorted((r.topic, r.key, r.value) for r in encode_readings_both(spark, small_dir).collect())
+    assert found == sorted((t, k, v) for t, keys in _history(small_dir).items() for k, values in keys.items() for v in values)
+
+
+def test_topics_hold_the_history_in_order(spark, small_dir):
+    found = {}
+    for r in sorted(replay_history(spark, small_dir).collect(), key=lambda r: r.position):
+        held = found.setdefault(r.topic, {}).setdefault(r.key, [])
+        assert r.position == len(held)
+        held.append(r.value)
+    assert found == _history(small_dir)
+
+
+def test_history_is_sent_to_kafka(spark, small_dir, monkeypatch):
+    """One command sends both tables; the messages of a key lie in order in one task."""
+    sent = {}
+    monkeypatch.setattr(encode, "write_kafka", lambda messages, servers, topic: sent.update({topic: (servers, messages.withColumn("task", F.spark_partition_id()).collect())}))
+    main(["--data", small_dir, "--send-history", "--bootstrap-servers", "broker:9092"])
+    assert {topic: servers for topic, (servers, _) in sent.items()} == {"speed": "broker:9092", "volume": "broker:9092"}
+    for topic, keys in _history(small_dir).items():
+        rows = sent[topic][1]
+        assert len({(r.key, r.task) for r in rows}) == len(keys)
+        for key, values in keys.items():
+            assert [r.value for r in rows if r.key == key] == values
+
+
+def test_kafka_batch_options():
+    told = {}
+    writer = SimpleNamespace(save=lambda: told.update(saved=True))
+    writer.format = lambda name: told.update(format=name) or writer
+    writer.option = lambda name, value: told.update({name: value}) or writer
+    encode.write_kafka(SimpleNamespace(write=writer), "broker:9092", "speed")
+    assert told == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "speed", "saved": True}
+
+
+def test_wide_tables_joined_on_time(spark, small_dir):
+    t = Tables.under(small_dir)
+    speed, volume = (pd.read_parquet(p) for p in (t.speed_wide, t.volume_wide))
+    want = speed.merge(volume, on="timestamp", suffixes=("_speed", "_volume"))
+    found = wide_align(spark, small_dir).toPandas()
+    assert len(found) == len(want) > 800
+    assert set(found.columns) == {"timestamp"} | {f"{c}_speed" for c in speed.columns[1:]} | {f"{c}_volume" for c in volume.columns if c != "timestamp"}
+    for c in ("node_3_speed", "node_3_volume"):
+        assert np.allclose(np.sort(found[c].to_numpy(float)), np.sort(want[c].to_numpy(float)), equal_nan=True)
