@@ -22,6 +22,7 @@ from sensorcast.operators.encode import encode_wide, first_messages_of, send_his
 from sensorcast.operators.features import add_calendar, reading_gaps as _reading_gaps, sequence_frame
 from sensorcast.operators.labels import horizon_labels as _horizon_labels
 from sensorcast.operators.labels import complete, is_train
+from sensorcast.operators.jams import traffic_jams as _traffic_jams
 from sensorcast.operators.model_store import ModelStore
 from sensorcast.operators.ridge import RidgeModel, weights_frame
 from sensorcast.plans.batch import (
@@ -35,6 +36,8 @@ from sensorcast.plans.batch import (
 )
 from sensorcast.plans.messages import MessageLogs, score_stream_rows
 from sensorcast.plans.messages import forecast_drift as _forecast_drift
+from sensorcast.plans.archive import add_entries, archived_readings, first_entries, history_entries, message_entries, start_table
+from sensorcast.plans.refresh import penalty_search as _penalty_search
 from sensorcast.plans.refresh import refresh_models, whole_series
 from sensorcast.session import run_folder
 from sensorcast.sources.messages import decode, parsed_payloads, quarantine, read_log
@@ -407,3 +410,27 @@ def model_refresh(spark: SparkSession, data_dir: str, cut: dt.datetime = dt.date
     store = ModelStore(spark, run_folder(spark, "models"))
     store.use(store.add(_forecaster(spark, data_dir).models()))
     return refresh_models(whole_series(spark, Tables.under(data_dir)), store, int(cut.timestamp()))[1]
+
+
+def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ridge penalties from 0.001 to 10 do on each of four days after those they were fitted on."""
+    cuts = tuple(int(dt.datetime(2025, 3, day, 6, tzinfo=dt.timezone.utc).timestamp()) for day in (8, 9, 10, 11))
+    return _penalty_search(whole_series(spark, Tables.under(data_dir)), (0.001, 0.01, 0.1, 1.0, 10.0), cuts)
+
+
+def reading_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history to a table of readings split by day, add the message logs, read it."""
+    t, table = Tables.under(data_dir), run_folder(spark, "reading_archive")
+    start_table(spark, table)
+    add_entries(history_entries(spark, t.speed_wide, "speed").unionByName(history_entries(spark, t.volume_wide, "volume")), table)
+    add_entries(message_entries(read_log(spark, t.speed_msgs), "speed").unionByName(message_entries(read_log(spark, t.volume_msgs), "volume")), table)
+    return archived_readings(spark, table)
+
+
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches below half the speed limit, with gaps of up to 15 minutes, over history and
+    messages."""
+    t = Tables.under(data_dir)
+    both = history_entries(spark, t.speed_wide, "speed").unionByName(message_entries(read_log(spark, t.speed_msgs), "speed"))
+    speeds = first_entries(both).select("node_id", "ts", F.col("value").alias("speed"))
+    return _traffic_jams(speeds, static_attributes(spark, t.node_static))

@@ -108,14 +108,14 @@ class Moments:
         return Moments(n, self.mean + apart * (other.n / n), self.scatter + other.scatter + np.outer(apart, apart) * (self.n * other.n / n))
 
 
-_MOMENTS_SCHEMA = "horizon int, n long, mean array<double>, scatter array<double>"
+_MOMENTS_SCHEMA = "label string, n long, mean array<double>, scatter array<double>"
 
 
-def _moments_table(moments: dict[int, Moments]) -> pa.Table:
+def _moments_table(moments: dict[str, Moments]) -> pa.Table:
     columns = [[m.n for m in moments.values()], [m.mean for m in moments.values()], [m.scatter.ravel() for m in moments.values()]]
     kinds = (pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64()))
-    arrays = [pa.array(list(moments), pa.int32()), *(pa.array(c, k) for c, k in zip(columns, kinds))]
-    return pa.Table.from_arrays(arrays, ["horizon", "n", "mean", "scatter"])
+    arrays = [pa.array(list(moments), pa.string()), *(pa.array(c, k) for c, k in zip(columns, kinds))]
+    return pa.Table.from_arrays(arrays, ["label", "n", "mean", "scatter"])
 
 
 def _merged_rows(rows: list[dict]) -> Moments:
@@ -127,29 +127,28 @@ def _merged_rows(rows: list[dict]) -> Moments:
     return total
 
 
-def horizon_moments(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, features: tuple[str, ...] = FEATURES) -> dict[int, Moments]:
-    """Moments of the features and ``label_<h>`` over the rows that have this label, for each
-    horizon with such rows.  The features must not be null."""
-    labels = [f"label_{h}" for h in spec.horizons]
+def label_moments(rows: DataFrame, labels: list[str], features: tuple[str, ...] = FEATURES) -> dict[str, Moments]:
+    """For each label column that has values, the moments of the features and the label over
+    the rows with a value.  The features must not be null."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, Moments] = {}
+        total: dict[str, Moments] = {}
         for batch in batches:
             columns = [c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]
             x = np.column_stack(columns[: len(features)])
-            for h, y in zip(spec.horizons, columns[len(features) :]):
+            for label, y in zip(labels, columns[len(features) :]):
                 known = ~np.isnan(y)
                 part = Moments.of(np.column_stack([x[known], y[known]]))
-                total[h] = total[h].merged(part) if h in total else part
-        yield from _moments_table({h: m for h, m in total.items() if m.n}).to_batches()
+                total[label] = total[label].merged(part) if label in total else part
+        yield from _moments_table({label: m for label, m in total.items() if m.n}).to_batches()
 
     def merge(parts: pa.Table) -> pa.Table:
-        return _moments_table({parts.column("horizon")[0].as_py(): _merged_rows(parts.to_pylist())})
+        return _moments_table({parts.column("label")[0].as_py(): _merged_rows(parts.to_pylist())})
 
-    # One row per task and horizon is merged there.
+    # One row per task and label is merged there.
     used = rows.select(*[F.col(c).cast("double") for c in (*features, *labels)])
-    merged = used.mapInArrow(add, _MOMENTS_SCHEMA).groupBy("horizon").applyInArrow(merge, _MOMENTS_SCHEMA)
-    return {r["horizon"]: _merged_rows([r.asDict()]) for r in merged.collect()}
+    merged = used.mapInArrow(add, _MOMENTS_SCHEMA).groupBy("label").applyInArrow(merge, _MOMENTS_SCHEMA)
+    return {r["label"]: _merged_rows([r.asDict()]) for r in merged.collect()}
 
 
 def solve_ridge(
@@ -191,14 +190,20 @@ def ridge_model(horizon: int, moments: Moments | None, reg_param: float, feature
     return RidgeModel(horizon, features, tuple(weights), intercept, moments.n, reg_param)
 
 
+def squared_error(model: RidgeModel, moments: Moments) -> float:
+    """Sum of the model's squared errors over the rows of these moments."""
+    w = np.append(-np.array(model.weights, dtype=float), 1.0)
+    return float(w @ moments.scatter @ w + moments.n * (w @ moments.mean - model.intercept) ** 2)
+
+
 def fit_horizon_models(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, features: tuple[str, ...] = FEATURES) -> dict[int, RidgeModel]:
     """One ridge model per horizon from feature rows with ``label_<h>`` columns.
 
     The caller filters the rows to those used for training (complete, in the training split).
     A row counts for the horizons whose label it has.
     """
-    moments = horizon_moments(rows, spec, features)
-    return {h: ridge_model(h, moments.get(h), spec.reg_param, features) for h in spec.horizons}
+    moments = label_moments(rows, [f"label_{h}" for h in spec.horizons], features)
+    return {h: ridge_model(h, moments.get(f"label_{h}"), spec.reg_param, features) for h in spec.horizons}
 
 
 def horizon_prediction(models: dict[int, RidgeModel], horizon_col: str = "horizon") -> Column:

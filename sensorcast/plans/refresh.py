@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorcast.operators.features import add_calendar, sequence_frame
 from sensorcast.operators.labels import complete, is_train, labelled_rows
 from sensorcast.operators.model_store import ModelStore
-from sensorcast.operators.ridge import RidgeModel, fit_horizon_models, horizon_prediction
+from sensorcast.operators.ridge import RidgeModel, fit_horizon_models, horizon_prediction, label_moments, ridge_model, squared_error
 from sensorcast.plans.batch import Forecaster, wide_readings
 from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources.static import static_attributes
@@ -56,6 +56,32 @@ def compare_models(series: Forecaster, cut: int, current: dict[int, RidgeModel],
     return horizons.join(errors, "horizon", "left").select("horizon", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "rmse_current", "rmse_new")
 
 
+def penalty_search(series: Forecaster, penalties: tuple[float, ...], cuts: tuple[int, ...]) -> DataFrame:
+    """horizon, penalty, n_test, rmse and chosen: how each ridge penalty does on later days.
+
+    For each cut (epoch seconds), models are fitted on the rows whose label lies before it and
+    tested on those that lie, label included, in the 24 hours after.  The horizon's penalty with
+    the least error over all cuts is chosen, of equal ones the greatest.  One pass over the rows
+    gives the moments of all these parts, and fits and errors follow from them.
+    """
+    spec, rows = series.spec, series.feature_rows_with_labels().where(complete())
+    time, parts = F.col("ts_long"), {}
+    for h in spec.horizons:
+        labelled = time + h * spec.step_seconds
+        for cut in cuts:
+            parts[f"fit_{h}_{cut}"] = F.when(labelled < cut, F.col(f"label_{h}"))
+            parts[f"test_{h}_{cut}"] = F.when((time >= cut) & (labelled < cut + 86_400), F.col(f"label_{h}"))
+    moments = label_moments(rows.withColumns(parts), list(parts))
+    out = []
+    for h in spec.horizons:
+        tested = [(moments[f"fit_{h}_{c}"], moments[f"test_{h}_{c}"]) for c in cuts if f"fit_{h}_{c}" in moments and f"test_{h}_{c}" in moments]
+        n = sum(test.n for _, test in tested)
+        errors = {p: sum(squared_error(ridge_model(h, fit, p), test) for fit, test in tested) for p in penalties}
+        best = min(penalties, key=lambda p: (errors[p], -p)) if n else None
+        out += [(h, float(p), n, (max(errors[p], 0.0) / n) ** 0.5 if n else None, p == best) for p in penalties]
+    return series.spark.createDataFrame(out, "horizon int, penalty double, n_test long, rmse double, chosen boolean")
+
+
 def refresh_models(series: Forecaster, store: ModelStore, cut: int) -> tuple[str, DataFrame]:
     """Fit new models before ``cut`` and save them in ``store`` without putting them in use.
 

@@ -128,6 +128,27 @@ def deduplicated(df: DataFrame, table_name: str) -> DataFrame:
     return agg.where(same).selectExpr(TIME_COLUMN, "_lo.*")
 
 
+def wide_cells(spark: SparkSession, path: str) -> DataFrame:
+    """timestamp, node_id and value of every cell, unique per time and node.
+
+    Equal copies of a cell count once.  Differing ones fail the job, where null, NaN and
+    numbers all differ, and so does a column that isn't named ``node_<n>``.
+    """
+    parts = None
+    table = scan_wide(spark, path)
+    for group in table.groups:
+        nodes = [(node_id_from_column(c), c) for c in group.value_columns]
+        for n, c in nodes:
+            if n is None:
+                raise ValueError(f"column {c!r} of {path!r} is not named node_<non-negative 64-bit integer>")
+        entries = ", ".join(f"{n}L, CAST({quoted(c)} AS DOUBLE)" for n, c in nodes)
+        part = table.read(spark, group).selectExpr(TIME_COLUMN, f"stack({len(nodes)}, {entries}) AS (node_id, value)")
+        parts = part if parts is None else parts.unionByName(part)
+    copies = parts.groupBy(TIME_COLUMN, "node_id").agg(F.min(F.struct("value")).alias("_lo"), F.max(F.struct("value")).alias("_hi"))
+    message = f"concat('differing cells for node ', node_id, ' at time step ', {TIME_COLUMN})"
+    return copies.where(f"CASE WHEN _lo <=> _hi THEN true ELSE raise_error({message}) END").selectExpr(TIME_COLUMN, "node_id", "_lo.value")
+
+
 def duplicate_steps(spark: SparkSession, table: WideTable, table_name: str) -> DataFrame:
     """Time steps occurring in two or more rows of one file, and whether copies agree.
 

@@ -17,6 +17,7 @@ from sensorcast.session import run_folder
 from sensorcast.sources.messages import MESSAGE_SCHEMA
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import DEFAULT_SPEC, STATIC_ATTRIBUTES, FeatureSpec
+from sensorcast.streaming.overview import HOURS_SCHEMA, current_region_hours, follow_region_hours
 from sensorcast.streaming.pipeline import (
     StreamInputs,
     align_stream,
@@ -251,3 +252,11 @@ def ensure_output_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.join(held, "partition", "left").select(
         F.lit(OUTPUT_TOPIC).alias("topic"), "partition", F.lit(created).alias("created"), F.coalesce("messages", F.lit(0)).alias("messages")
     )
+
+
+def region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sensors, vehicles and mean speed per region, from a table that follows both topics."""
+    t, run = Tables.under(data_dir), run_folder(spark, "region_traffic")
+    speed, volume = replay_table(spark, t.speed_msgs), replay_table(spark, t.volume_msgs)
+    follow_region_hours(speed, volume, static_attributes(spark, t.node_static), f"{run}/overview", f"{run}/checkpoint").awaitTermination()
+    return current_region_hours(spark.read.schema(HOURS_SCHEMA).parquet(f"{run}/overview/hours"))
