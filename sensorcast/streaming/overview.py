@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorcast.operators.pairing import slotted_messages
 from sensorcast.plans.archive import add_entries, archived_readings, first_entries, message_entry_columns, start_table, utc_day
+from sensorcast.session import stored
 from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
 
 #: One row per hour and version, with all regions, so that a newer version replaces all of them.
@@ -39,9 +40,9 @@ def follow_region_hours(speed: DataFrame, volume: DataFrame, static: DataFrame,
     start_table(spark, f"{folder}/readings")
 
     def update(messages: DataFrame, batch: int) -> None:
-        entries = first_entries(messages).withColumn("day", utc_day("ts"))
+        entries = stored(first_entries(messages).withColumn("day", utc_day("ts")), "arrived_readings")
         add_entries(entries, f"{folder}/readings")
-        touched = messages.select(utc_day("ts").alias("day"), _hour("ts").alias("hour_start")).distinct()
+        touched = entries.select("day", _hour("ts").alias("hour_start")).distinct()
         days = touched.select("day").distinct()
         readings = archived_readings(spark, f"{folder}/readings", days).withColumn("hour_start", _hour("ts"))
         hours = region_hours(readings.join(touched.select("hour_start"), "hour_start", "left_semi"), static)
