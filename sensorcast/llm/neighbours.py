@@ -76,10 +76,10 @@ def fit_index(vectors: DataFrame, sample: int = 16_384, lists: int | None = None
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     found = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(length).alias("longest")).first()
     drawn = vectors.orderBy(F.xxhash64("key"), "key").limit(sample).select("vector").toPandas()["vector"]
-    points = np.array(drawn.tolist(), float)
+    points = np.array(drawn.tolist(), float) if len(drawn) else np.zeros((1, 1))
     rng = np.random.default_rng(seed)
     turn, r = np.linalg.qr(rng.standard_normal((points.shape[1] + 1,) * 2))
-    index = Index(found["longest"], turn * np.sign(np.diag(r)), np.zeros((1, 1)))
+    index = Index(found["longest"] or 1.0, turn * np.sign(np.diag(r)), np.zeros((1, 1)))
     turned = index.turn(points)
     index.centres = turned[rng.permutation(len(turned))[: lists or max(1, min(round(found["n"] ** 0.5), len(turned) // 16))]]
     for _ in range(rounds):
