@@ -15,6 +15,7 @@ import functools
 import json
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -200,6 +201,14 @@ def _encoded(texts: pa.Array, content: str) -> pa.ListArray:
     return id_lists(*_worker_encoder(content).of(texts))
 
 
+def _forget(content: str) -> None:
+    """Free what was kept for a task's texts; Spark uses the worker again for other work."""
+    encoder = _worker_encoder(content)
+    encoder.known = {"": b""}
+    encoder.encode.fits.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _joined(lists: pa.Array, content: str) -> pa.Array:
     lists = pc.fill_null(lists, pa.scalar([], lists.type)) if lists.null_count else lists
     texts = _token_texts(content)
@@ -227,8 +236,10 @@ def bpe_encode(text: Column | str, tokenizer: str | None = None) -> Column:
     content = read_tokenizer(tokenizer)
 
     @F.arrow_udf(ArrayType(IntegerType(), False))
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoded(texts, content)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield _encoded(texts, content)
+        _forget(content)
 
     return encode.asNondeterministic()(text)
 
