@@ -15,8 +15,6 @@ have a value in common, and few can be listed under the same value.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
