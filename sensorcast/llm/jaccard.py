@@ -181,12 +181,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
     placed = stored(_regions(rows, "text", width, percent), "regions")
     spread = placed.filter("node is not null").select("node", F.col("n_shingles").alias("n"), F.posexplode("regions").alias("at", "region"))
-    # Plain numbers keep this, the largest aggregation, free of sorting.
+    # The lowest of these is the pivot's.  Three plain numbers keep this, the largest aggregation,
+    # small and free of sorting.
     first = F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("node").bitwiseAND(F.lit((1 << 32) - 1)))
-    chosen = [F.min_by(c, "first").alias(f"pivot_{c}") for c in ("at", "node", "n")]
-    regions = spread.withColumn("first", first).groupBy("region").agg(*chosen, F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").drop("least", "most")
-    met = spread.join(regions, "region").distinct()
-    shared = stored(met.select("region", F.struct("at", "node", "n").alias("doc"), F.struct(*(F.col(f"pivot_{c}").alias(c) for c in ("at", "node", "n"))).alias("pivot")), "shared_regions")
+    regions = spread.withColumn("first", first).groupBy("region").agg(F.min("first").alias("lowest"), F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("region", "lowest")
+    met = stored(spread.join(regions, "region").withColumn("first", first).distinct(), "met_regions")
+    pivots = met.filter("first = lowest").groupBy("region").agg(F.min(F.struct("at", "node", "n")).alias("pivot"))
+    shared = stored(met.join(pivots, "region").select("region", F.struct("at", "node", "n").alias("doc"), "pivot"), "shared_regions")
 
     near_pivot = shared.filter("doc.node != pivot.node").filter(_may_be_similar("doc", "pivot", percent))
     to_pivot = stored(_measured(near_pivot.select(F.col("doc.node").alias("a"), F.col("pivot.node").alias("b")), rows, placed, width), "pivot_distances")
