@@ -191,6 +191,12 @@ def _worker_encoder(content: str) -> ChunkIds:
     return ChunkIds(TrieEncoder(content))
 
 
+@functools.cache
+def _small_encoder(content: str) -> ChunkIds:
+    """Takes less memory and more time, for tasks that other work shares the executors with."""
+    return ChunkIds(TrieEncoder(content), kept=200_000, at_once=500)
+
+
 @functools.cache
 def _token_texts(content: str) -> pa.Array:
     names = {i: t for t, i in json.loads(content)["model"]["vocab"].items()} | {t["id"]: t["content"] for t in json.loads(content)["added_tokens"]}
@@ -203,7 +209,7 @@ def _encoded(texts: pa.Array, content: str) -> pa.ListArray:
 
 def _forget(content: str) -> None:
     """Free what was kept for a task's texts; Spark uses the worker again for other work."""
-    encoder = _worker_encoder(content)
+    encoder = _small_encoder(content)
     encoder.known = {"": b""}
     encoder.encode.fits.clear()
     pa.default_memory_pool().release_unused()
@@ -238,7 +244,7 @@ def bpe_encode(text: Column | str, tokenizer: str | None = None) -> Column:
     @F.arrow_udf(ArrayType(IntegerType(), False))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield _encoded(texts, content)
+            yield id_lists(*_small_encoder(content).of(texts))
         _forget(content)
 
     return encode.asNondeterministic()(text)

@@ -35,13 +35,13 @@ def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") ->
 class ChunkIds:
     """Ids of texts; ``encode`` gives those of new chunks as little-endian 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], kept: int = KEPT_CHUNKS, at_once: int = TEXTS_AT_ONCE):
+        self.encode, self.kept, self.at_once = encode, kept, at_once
         self.known: dict[str, bytes] = {"": b""}
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets (one more than texts) and all ids; a null text has none."""
-        found = [self._of(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        found = [self._of(texts.slice(i, self.at_once)) for i in range(0, len(texts), self.at_once)]
         counts = np.concatenate([c for c, _ in found] or [np.zeros(0, np.int64)])
         return np.concatenate([[0], np.cumsum(counts)]), np.concatenate([i for _, i in found] or [np.zeros(0, "<i4")])
 
@@ -50,7 +50,7 @@ class ChunkIds:
         coded = lists.flatten().dictionary_encode()
         chunks = coded.dictionary.to_pylist()
         new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > KEPT_CHUNKS:
+        if len(self.known) + len(new) > self.kept:
             self.known = {"": b""}
             new = [c for c in chunks if c]
         self.known.update(zip(new, self.encode(new), strict=True))
