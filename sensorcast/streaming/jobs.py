@@ -235,10 +235,9 @@ def current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print all forecasts; batch_id and rows_printed of each micro-batch."""
     stream = forecast_stream(spark, _inputs(spark, data_dir), trained_model(spark, data_dir))
-    query = console(stream, run_folder(spark, "console_sink") + "/checkpoint", {"availableNow": True})
-    query.awaitTermination()
-    printed = [(p["batchId"], p["sink"]["numOutputRows"]) for p in query.recentProgress]
-    return spark.createDataFrame(printed, "batch_id long, rows_printed long")
+    printed: dict[int, int] = {}
+    console(stream, run_folder(spark, "console_sink") + "/checkpoint", {"availableNow": True}, printed).awaitTermination()
+    return spark.createDataFrame(list(printed.items()), "batch_id long, rows_printed long")
 
 
 def ensure_output_topic(spark: SparkSession, data_dir: str) -> DataFrame:

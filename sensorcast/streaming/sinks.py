@@ -3,13 +3,18 @@ it) and the console.  All append only; offsets and state go to the checkpoint.""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sensorcast.session import rocksdb_state
+from sensorcast.session import rocksdb_state, stored
 
 OUTPUT_TOPIC = "traffic"
+#: Texts of up to 10,000 printed rows that the driver fetches together.
+_BLOCKS_AT_ONCE = 16
 
 
 def started(writer: DataStreamWriter, trigger: dict | None = None) -> StreamingQuery:
@@ -96,13 +101,36 @@ def publish_files(encoded: DataFrame, folder: str, checkpoint: str, topic: str =
     return started(w, trigger)
 
 
-def console(rows: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch untruncated."""
-    w = (
-        rows.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(2**31 - 1))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each batch as one text, and their number."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_pydict({"text": ["\n".join(batch.column(0).to_pylist())], "n": [batch.num_rows]})
+
+
+def print_rows(rows: DataFrame, title: str) -> int:
+    """Print all rows untruncated, one a line, and return their number.
+
+    Tasks write the lines; the driver fetches and prints a few thousand at a time, so it never
+    holds all of them.
+    """
+    cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in rows.columns]
+    line = F.concat(F.lit("|"), F.concat_ws("|", *cells), F.lit("|"))
+    blocks = stored(rows.select(line).mapInArrow(_text_blocks, "text string, n long"), "printed_rows")
+    parts, n = blocks.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    print(f"{'-' * 43}\n{title}\n{'-' * 43}\n|{'|'.join(rows.columns)}|")
+    for block in blocks.select("text").repartition(parts // _BLOCKS_AT_ONCE + 1).toLocalIterator():
+        print(block.text)
+    print(flush=True)
+    return n
+
+
+def console(rows: DataFrame, checkpoint: str, trigger: dict | None = None, printed: dict[int, int] | None = None) -> StreamingQuery:
+    """Print each micro-batch untruncated; ``printed`` takes the number of rows by batch id."""
+    counts = {} if printed is None else printed
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        counts[batch_id] = print_rows(batch, f"Batch: {batch_id}")
+
+    w = rows.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint).outputMode("append")
     return started(w, trigger)

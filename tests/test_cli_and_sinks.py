@@ -49,6 +49,23 @@ def test_console_prints_every_forecast(spark, small_dir, tmp_path):
     assert f"counted {len(want)}" in run.stdout
 
 
+PRINTING_MANY = """
+import sys
+from pyspark.sql import SparkSession
+from sensorcast.streaming.sinks import console
+settings = {"spark.ui.enabled": "false", "spark.driver.maxResultSize": "16m", "spark.checkpoint.dir": sys.argv[1]}
+spark = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+spark.range(600_000).selectExpr("id", "sha2(string(id), 256) AS text").write.parquet(sys.argv[1] + "/rows")
+stream = spark.readStream.schema("id long, text string").parquet(sys.argv[1] + "/rows")
+console(stream, sys.argv[1] + "/checkpoint", {"availableNow": True}).awaitTermination()
+"""
+
+
+def test_console_prints_more_than_the_driver_may_hold(tmp_path):
+    run = subprocess.run([sys.executable, "-c", PRINTING_MANY, str(tmp_path)], capture_output=True, text=True, check=True)
+    assert len({line.split("|")[1].strip() for line in run.stdout.splitlines() if line.startswith("|") and "text" not in line}) == 600_000
+
+
 def test_published_messages_lie_in_the_topics_partitions(spark, small_dir):
     found = ensure_output_topic(spark, small_dir).orderBy("partition").collect()
     assert [(r.topic, r.partition, r.created) for r in found] == [("traffic", p, True) for p in range(3)]
