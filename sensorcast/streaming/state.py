@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -23,6 +24,7 @@ STATE_OUTPUT = (
 STATE_SCHEMA = "speeds array<double>"
 #: The node of rows that only tell how far the topics are complete.
 NO_NODE = -1
+_PAIRS_AT_ONCE = 1 << 17
 _MESSAGE_COLUMNS = ["a_us", "rank", "a_part", "a_off", "slot", "reading"]
 _OUTPUT_COLUMNS = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
 
@@ -41,17 +43,30 @@ def _feature_row(node: int, slot: int, speed: float | None, volume: float | None
 
 
 def node_state_function(spec: FeatureSpec = DEFAULT_SPEC):
-    """The function for ``groupBy("node_id").applyInPandasWithState`` over paired readings."""
+    """The function for ``groupBy("node_id").applyInPandasWithState`` over paired readings.
+
+    A node's pairs of a micro-batch are kept as three arrays of numbers, and their features go
+    out a part at a time, so a sensor that repeats its messages very often needs little memory.
+    """
 
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pairs = pd.concat(list(batches), ignore_index=True).sort_values("slot", kind="mergesort")
-        held = list(state.get[0] or []) if state.exists else []
-        out = []
-        for slot, speed, volume in zip(pairs["slot"].tolist(), map(_known, pairs["speed"].tolist()), map(_known, pairs["volume"].tolist())):
-            out.append(_feature_row(key[0], slot, speed, volume, held, spec))
-            held = [speed, *held][: spec.window]
-        state.update((held,))
-        yield pd.DataFrame([row for row in out if row], columns=_OUTPUT_COLUMNS)
+        parts = [[b[c].to_numpy(t) for c, t in (("slot", "int64"), ("speed", "float64"), ("volume", "float64"))] for b in batches]
+        slots, speeds, volumes = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        del parts
+        order = np.argsort(slots, kind="stable")
+        held = np.array([np.nan if v is None else v for v in (state.get[0] or [])] if state.exists else [], "float64")[::-1]
+        for start in range(0, len(order), _PAIRS_AT_ONCE):
+            now = order[start : start + _PAIRS_AT_ONCE]
+            speed = np.concatenate([held, speeds[now]])
+            first = max(spec.window, len(held))
+            before = lambda lag: speed[first - lag : len(speed) - lag]
+            if first < len(speed):
+                rows = now[first - len(held) :]
+                mean = sum(before(lag) for lag in range(1, spec.window + 1)) / spec.window
+                columns = (key[0], slots[rows], speed[first:], volumes[rows], before(spec.short_lag), before(spec.long_lag), mean)
+                yield pd.DataFrame(dict(zip(_OUTPUT_COLUMNS, columns, strict=True)))
+            held = speed[-spec.window :]
+        state.update(([_known(v) for v in held[::-1].tolist()],))
 
     return step
 

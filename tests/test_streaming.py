@@ -7,7 +7,11 @@ import datetime as dt
 import math
 import os
 import time
+import tracemalloc
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -27,6 +31,7 @@ from sensorcast.streaming.pipeline import (
 )
 from sensorcast.streaming.sinks import started
 from sensorcast.streaming.sources import end_marks, mark_end, replay_files
+from sensorcast.streaming.state import node_state_function
 from sensorcast.tables import Tables
 from tests.helpers import message, utc, write_log, write_static
 from tests.test_messages import generated_logs
@@ -151,6 +156,23 @@ def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
     assert 10 <= left.count() <= 12
 
 
+def test_many_pairs_of_one_node_take_little_memory():
+    """Made-up node with very many pairs in one micro-batch."""
+    n, state = 300_000, SimpleNamespace(exists=True, get=([7.0, None],), update=lambda held: setattr(state, "left", held))
+    pairs = pd.DataFrame({"slot": np.arange(n)[::-1] * 300, "speed": np.arange(n)[::-1] + 0.5, "volume": 1.0})
+    rows = 0
+    tracemalloc.start()
+    for part in node_state_function()((5,), iter([pairs[: n // 2], pairs[n // 2 :]]), state):
+        at = part["slot"] // 300
+        assert (part["speed"] == at + 0.5).all() and (part["lag1_speed"] == at - 0.5).all()
+        assert ((part["rolling_mean_1h_speed"] == at - 6) | (at < 12)).all()
+        rows += len(part)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == n - 10 and state.left == ([n - 0.5 - i for i in range(12)],)
+    assert most < 150 * n
+
+
 def test_stream_features_per_batch_mode_runs(spark, staged):
     root, full, st, _ = staged
     s = replay_files(spark, os.path.join(full, "speed_msgs.parquet"))
