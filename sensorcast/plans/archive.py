@@ -55,9 +55,10 @@ def first_entries(entries: DataFrame) -> DataFrame:
 def add_entries(entries: DataFrame, table: str) -> None:
     """Add to the table the entries, unique per node, time and measure, that will count there."""
     days = entries.select("day").distinct()
-    held = first_entries(read_entries(entries.sparkSession, table).join(days, "day", "left_semi")).select(*_KEY, F.col("source").alias("held"))
+    held = first_entries(read_entries(entries.sparkSession, table).join(F.broadcast(days), "day", "left_semi")).select(*_KEY, F.col("source").alias("held"))
     new = entries.join(held, _KEY, "left").filter("held IS NULL OR source < held").drop("held")
-    new.repartition("day", F.pmod("node_id", F.lit(16))).write.mode("append").partitionBy("day").parquet(table)
+    # Rows of a day are dealt over few files, and over more of them where a task would get too many.
+    new.withColumn("part", F.pmod("node_id", F.lit(16))).hint("rebalance", "day", "part").drop("part").write.mode("append").partitionBy("day").parquet(table)
 
 
 def start_table(spark: SparkSession, table: str) -> None:
@@ -74,6 +75,6 @@ def archived_readings(spark: SparkSession, table: str, days: DataFrame | None =
     ``days`` only if there are any; a measure that is missing or null is null."""
     entries = read_entries(spark, table)
     if days is not None:
-        entries = entries.join(days, "day", "left_semi")
+        entries = entries.join(F.broadcast(days), "day", "left_semi")
     firsts = [F.min_by("value", F.when(F.col("measure") == m, F.col("source"))).alias(m) for m in MEASURES]
     return entries.groupBy("node_id", "ts").agg(*firsts).select("node_id", "ts", utc_day("ts").alias("day"), *MEASURES)

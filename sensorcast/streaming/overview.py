@@ -45,7 +45,7 @@ def follow_region_hours(speed: DataFrame, volume: DataFrame, static: DataFrame,
         touched = entries.select("day", _hour("ts").alias("hour_start")).distinct()
         days = touched.select("day").distinct()
         readings = archived_readings(spark, f"{folder}/readings", days).withColumn("hour_start", _hour("ts"))
-        hours = region_hours(readings.join(touched.select("hour_start"), "hour_start", "left_semi"), static)
+        hours = region_hours(readings.join(F.broadcast(touched.select("hour_start")), "hour_start", "left_semi"), static)
         regions = hours.groupBy("hour_start").agg(F.collect_list(F.struct("region_id", "n_nodes", "vehicles", "mean_speed")).alias("regions"))
         versions = touched.select("hour_start", F.lit(batch).cast("long").alias("version")).join(regions, "hour_start", "left")
         versions.write.mode("append").parquet(f"{folder}/hours")

@@ -165,3 +165,15 @@ def test_errors_follow_from_moments():
     rows = rng.normal(size=(50, 3)) + 100
     model = RidgeModel(1, ("a", "b"), (0.5, -2.0), 3.0, 9, 0.1)
     assert squared_error(model, Moments.of(rows)) == pytest.approx(((rows[:, 2] - rows[:, :2] @ [0.5, -2.0] - 3) ** 2).sum())
+
+
+def test_readings_of_few_days_are_not_dealt_by_day(spark, tmp_path):
+    """However many readings a day has, no task gets all of them."""
+    start_table(spark, str(tmp_path / "table"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        days = spark.sql("SELECT date'2025-03-10' AS day").distinct()
+        plan = archived_readings(spark, str(tmp_path / "table"), days)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
