@@ -80,8 +80,10 @@ def with_taken(firsts: DataFrame) -> DataFrame:
     prior_max = F.max("slot").over(w.rowsBetween(Window.unboundedPreceding, -1))
     df = df.withColumn("taken", prior_max.isNull() | (F.col("slot") > prior_max))
     # Among taken pairs, slots rise with availability, so the next taken pair is the
-    # first later row whose slot exceeds this one's; min over later taken rows.
-    nxt = F.min(F.when(F.col("taken"), F.col("avail"))).over(w.rowsBetween(1, Window.unboundedFollowing))
+    # first later row whose slot exceeds this one's; min over later taken rows.  They come
+    # first in descending order, so each row adds to the minimum instead of starting anew.
+    later = Window.partitionBy("node_id").orderBy(F.desc("avail")).rowsBetween(Window.unboundedPreceding, -1)
+    nxt = F.min(F.when(F.col("taken"), F.col("avail"))).over(later)
     return df.withColumn("next_taken_avail", nxt)
 
 

@@ -6,12 +6,13 @@ import datetime as dt
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from sensorcast.operators.pairing import all_pairs
+from sensorcast.operators.pairing import all_pairs, with_taken
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources.messages import decode, quarantine, read_log
@@ -149,3 +150,13 @@ def test_live_forecast_errors(spark, logs):
         for r in ml.live_forecast_errors(model).collect()
     }
     assert got == want and len(want) > 20
+
+
+def test_a_node_with_a_long_log_is_followed_in_linear_time(spark):
+    """Made-up node with 60,000 slots, which arrive in order."""
+    key = "named_struct('arrival', timestamp_seconds(id), 'rank', {0}, 'partition', 0, 'offset', id)"
+    firsts = spark.range(60_000).selectExpr("1L AS node_id", "id * 300 AS slot", f"{key.format(0)} AS s_key", f"{key.format(1)} AS v_key")
+    started = time.monotonic()
+    left = with_taken(firsts).selectExpr("count_if(taken)", "count_if(unix_seconds(next_taken_avail.arrival) = slot / 300 + 1)").first()
+    assert tuple(left) == (60_000, 59_999)
+    assert time.monotonic() - started < 20
