@@ -42,6 +42,17 @@ def _feature_row(node: int, slot: int, speed: float | None, volume: float | None
     return (node, slot, speed, volume, held[spec.short_lag - 1], held[spec.long_lag - 1], mean)
 
 
+def _exact_sum(parts: list[np.ndarray]) -> np.ndarray:
+    """The sum of arrays, rounded as ``sum`` rounds single floats: what each step loses is added last."""
+    total, lost = np.zeros(len(parts[0])), np.zeros(len(parts[0]))
+    with np.errstate(invalid="ignore"):
+        for part in parts:
+            now = total + part
+            lost += np.where(np.abs(total) >= np.abs(part), (total - now) + part, (part - now) + total)
+            total = now
+        return np.where(np.isfinite(lost), total + lost, total)
+
+
 def node_state_function(spec: FeatureSpec = DEFAULT_SPEC):
     """The function for ``groupBy("node_id").applyInPandasWithState`` over paired readings.
 
@@ -62,7 +73,7 @@ def node_state_function(spec: FeatureSpec = DEFAULT_SPEC):
             before = lambda lag: speed[first - lag : len(speed) - lag]
             if first < len(speed):
                 rows = now[first - len(held) :]
-                mean = sum(before(lag) for lag in range(1, spec.window + 1)) / spec.window
+                mean = _exact_sum([before(lag) for lag in range(1, spec.window + 1)]) / spec.window
                 columns = (key[0], slots[rows], speed[first:], volumes[rows], before(spec.short_lag), before(spec.long_lag), mean)
                 yield pd.DataFrame(dict(zip(_OUTPUT_COLUMNS, columns, strict=True)))
             held = speed[-spec.window :]
