@@ -102,12 +102,11 @@ def _rows_where(df: DataFrame, columns: tuple[str, ...], keep: Column) -> DataFr
 
     A plain ``where`` on decoded columns is pushed below the projection by the
     optimizer, which then parses every message twice (once to filter, once to
-    project).  Emitting a zero- or one-element array and exploding it evaluates the
-    decoder once per message.
+    project).  Emitting an array of one element or none and exploding it evaluates the
+    decoder once per message, in compiled code.
     """
-    entry = F.struct(*[F.col(c) for c in columns], keep.alias("_keep"))
-    kept = F.filter(F.array(entry), lambda e: e["_keep"])
-    return df.select(F.inline(kept)).drop("_keep")
+    entry = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.when(keep, F.array(entry))))
 
 
 def decode(raw: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
