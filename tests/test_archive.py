@@ -172,7 +172,7 @@ def test_readings_of_few_days_are_not_dealt_by_day(spark, tmp_path):
     start_table(spark, str(tmp_path / "table"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        days = spark.sql("SELECT date'2025-03-10' AS day").distinct()
+        days = read_entries(spark, str(tmp_path / "table")).select("day").distinct()
         plan = archived_readings(spark, str(tmp_path / "table"), days)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
