@@ -23,6 +23,13 @@ MESSAGE_SCHEMA = (
 _PAYLOAD_SCHEMA = "timestamp string, node_id string, value string, _corrupt string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
+# The JSON object as producers usually write it: the three fields in this order, a time to the
+# second without a zone, printable ASCII without escapes and a plain number or null.
+_USUAL_TEXT = (
+    r'\A\{"timestamp": ?"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", ?"node_id": ?"[ !#-\[\]-~]*+", ?'
+    r'"value": ?(?:-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,18})?|null)\}\z'
+)
+
 # Order of the two measures when messages arrive at the same instant.
 MEASURE_RANK = {"speed": 0, "volume": 1}
 
@@ -62,22 +69,35 @@ def parsed_payloads(raw: DataFrame) -> DataFrame:
     return parsed.where(_json_ok()).select(F.col("_p").alias("payload"))
 
 
+def _usual_payload(text: Column) -> Column:
+    """The fields of a text that matches ``_USUAL_TEXT``, cut out at its quotes and last colon."""
+    quoted = lambda n: F.substring_index(F.substring_index(text, '"', n), '"', -1)
+    number = F.rtrim(F.substring_index(text, ":", -1), F.lit("}"))
+    return F.struct(
+        quoted(4).alias("timestamp"), quoted(8).alias("node_id"), number.alias("value"), F.lit(None).cast("string").alias("_corrupt")
+    )
+
+
 def with_decoded(raw: DataFrame) -> DataFrame:
     """Add ``node_id``, ``event_ts``, ``reading`` and ``reason`` (null when decodable).
 
     reason is the first that applies of bad_json (value null, not UTF-8 or not a
     JSON object), bad_node (no usable digit run in node_id) and bad_time (missing
     or unparseable timestamp).  reading is the number, NaN and null as null.  The
-    JSON text is parsed once, into its own column.
+    JSON text is parsed once, into its own column; text in the usual form needs no parser,
+    which takes most of the time otherwise.
     """
     text = F.col("value").cast("string")
-    parsed = raw.withColumns({"_p": payload("value"), "_utf8": F.is_valid_utf8(text)})
+    usual = F.coalesce(F.col("_usual"), F.lit(False))
+    parsed = raw.withColumn("_usual", text.rlike(_USUAL_TEXT)).withColumns(
+        {"_p": F.when(usual, _usual_payload(text)).otherwise(payload("value")), "_utf8": usual | F.is_valid_utf8(text)}
+    )
     p = F.col("_p")
     fields = parsed.withColumns(
         {
-            "_ok": _json_ok(),
+            "_ok": usual | _json_ok(),
             "_node": parse_node_id(p["node_id"]),
-            "_ts": parse_event_time(p["timestamp"]),
+            "_ts": F.when(usual, F.concat(p["timestamp"], F.lit("Z")).try_cast("timestamp")).otherwise(parse_event_time(p["timestamp"])),
             "_reading": F.nanvl(p["value"].try_cast("double"), F.lit(None).cast("double")),
         }
     )
@@ -94,7 +114,7 @@ def with_decoded(raw: DataFrame) -> DataFrame:
             "reading": F.when(ok, F.col("_reading")),
             "reason": reason,
         }
-    ).drop("_p", "_utf8", "_ok", "_node", "_ts", "_reading")
+    ).drop("_usual", "_p", "_utf8", "_ok", "_node", "_ts", "_reading")
 
 
 def _rows_where(df: DataFrame, columns: tuple[str, ...], keep: Column) -> DataFrame:

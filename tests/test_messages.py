@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sensorcast.operators.pairing import all_pairs, with_taken
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import MessageLogs
-from sensorcast.sources.messages import decode, quarantine, read_log
+from sensorcast.sources import messages
+from sensorcast.sources.messages import decode, payload, quarantine, read_log, with_decoded
 from sensorcast.spec import FEATURES
 from tests import stream_model
 from tests.helpers import message, utc, write_log, write_static
@@ -160,3 +161,17 @@ def test_a_node_with_a_long_log_is_followed_in_linear_time(spark):
     left = with_taken(firsts).selectExpr("count_if(taken)", "count_if(unix_seconds(next_taken_avail.arrival) = slot / 300 + 1)").first()
     assert tuple(left) == (60_000, 59_999)
     assert time.monotonic() - started < 20
+
+
+def test_usual_messages_need_no_parser(spark, monkeypatch):
+    """Made-up messages in the usual form decode without the JSON parser, to what it gives."""
+    fields = [
+        ("2025-03-10T06:07:08", "node_7", "41.50"), ("2025-02-30T06:00:00", "node_7", "1"), ("2025-03-10T06:00:00", "no digits", "0.1"),
+        ("2025-03-10T06:00:00", "a: {12} [3]", "null"), ("2025-03-10T06:00:00", "node_99999999999999999999", "-0"), ("2025-03-10T06:00:00", "", "123456789012345678"),
+    ]
+    texts = [f'{{"timestamp": "{t}", "node_id": "{n}", "value": {v}}}' for t, n, v in fields]
+    decoded = lambda of: with_decoded(spark.createDataFrame([(i, bytearray(v, "utf8")) for i, v in enumerate(of)], "i int, value binary")).select("i", "node_id", "event_ts", "reading", "reason").orderBy("i").collect()
+    parsed = decoded([" " + text for text in texts])
+    monkeypatch.setattr(messages, "payload", lambda value: F.when(F.lit(False), payload(value)))
+    assert decoded(texts) == parsed
+    assert [r.reason for r in parsed] == [None, "bad_time", "bad_node", None, "bad_node", "bad_node"]
