@@ -76,9 +76,15 @@ def node_coverage(
     )
 
 
-def slot_collisions(decoded: DataFrame, step_seconds: int = 300) -> DataFrame:
-    """topic, node_id, slot_ts with 2+ messages: n_messages, n_distinct (event_ts, value)."""
+def slot_collisions(decoded: DataFrame, step_seconds: int = 300, partitions: int | None = None) -> DataFrame:
+    """topic, node_id, slot_ts with 2+ messages: n_messages, n_distinct (event_ts, value).
+
+    A task keeps all slots of its partition in memory, so large logs need more ``partitions``
+    than the session's usual number.
+    """
     df = decoded.withColumn("slot_ts", slot_start("event_ts", step_seconds))
+    if partitions:
+        df = df.select("topic", "node_id", "slot_ts", "event_ts", "reading").repartition(partitions, "topic", "node_id", "slot_ts")
     return (
         df.groupBy("topic", "node_id", "slot_ts")
         .agg(

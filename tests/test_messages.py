@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorcast.operators.pairing import all_pairs, with_taken
+from sensorcast.operators.quality import slot_collisions
 from sensorcast.operators.ridge import RidgeModel
 from sensorcast.plans.messages import MessageLogs
 from sensorcast.sources import messages
@@ -175,3 +176,11 @@ def test_usual_messages_need_no_parser(spark, monkeypatch):
     monkeypatch.setattr(messages, "payload", lambda value: F.when(F.lit(False), payload(value)))
     assert decoded(texts) == parsed
     assert [r.reason for r in parsed] == [None, "bad_time", "bad_node", None, "bad_node", "bad_node"]
+
+
+def test_slot_collisions_in_more_partitions(spark):
+    """Made-up readings: the number of partitions is as asked, and changes no row."""
+    rows = spark.range(4000).selectExpr("IF(id % 3 = 0, 'speed', 'volume') AS topic", "id % 50 AS node_id", "timestamp_seconds(id % 900 * 100) AS event_ts", "CAST(id % 7 AS DOUBLE) AS reading")
+    many = slot_collisions(rows, partitions=37)
+    assert many.rdd.getNumPartitions() == 37
+    assert sorted(many.collect()) == sorted(slot_collisions(rows).collect())
