@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +18,9 @@ from sensorcast.plans.messages import STREAM_FEATURE_COLUMNS, score_stream_rows
 from sensorcast.sources.static import static_attributes
 from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
 from sensorcast.streaming.sources import ARRIVAL_DELAY
-from sensorcast.streaming.state import NO_NODE, STATE_OUTPUT, STATE_SCHEMA, NodeFeatures, node_state_function
+from sensorcast.streaming.state import MESSAGE, NO_NODE, STATE_OUTPUT, STATE_SCHEMA, NodeFeatures, node_state_function
 
-_MESSAGES_AT_ONCE = 1 << 18
+_MESSAGES_AT_ONCE = 1 << 19
 
 
 def decode_stream(raw: DataFrame, measure: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -31,6 +30,20 @@ def decode_stream(raw: DataFrame, measure: str, spec: FeatureSpec = DEFAULT_SPEC
     return slotted_messages(raw, measure, spec)
 
 
+def _in_chunks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Table]:
+    """The rows as tables of about ``n``, each in one piece."""
+    held, rows = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            rows += batch.num_rows
+        if rows >= n:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def align_stream(
     speed: DataFrame, volume: DataFrame, watermark: str | None = None
 ) -> DataFrame:
@@ -87,22 +100,23 @@ def _finish_features(out: DataFrame) -> DataFrame:
 def _first_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first message for each node and slot among those that lie close together."""
 
-    def first(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        rows = pa.Table.from_batches(held)
-        rows = rows.take(pc.sort_indices(rows, [(c, "ascending") for c in ("node_id", "slot", "a_us", "a_part", "a_off")]))
-        new = [np.diff(rows.column(c).to_numpy(), prepend=-1 - rows.column(c)[0].as_py()) != 0 for c in ("node_id", "slot")]
-        return rows.filter(pa.array(new[0] | new[1])).to_batches()
+    for rows in _in_chunks(batches, _MESSAGES_AT_ONCE):
+        order = np.lexsort([rows.column(c).to_numpy() for c in ("a_off", "a_part", "a_us", "slot", "node_id")])
+        new = [np.diff(now := rows.column(c).to_numpy()[order], prepend=-1 - now[0]) != 0 for c in ("node_id", "slot")]
+        yield from rows.take(pa.array(order[new[0] | new[1]])).to_batches()
 
-    held, n = [], 0
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-            n += batch.num_rows
-        if n >= _MESSAGES_AT_ONCE:
-            yield from first(held)
-            held, n = [], 0
-    if held:
-        yield from first(held)
+
+def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first messages as one row per node, packed as :data:`MESSAGE`, with its last arrival."""
+    for batch in _first_messages(batches):
+        nodes = batch.column("node_id").to_numpy()
+        messages = np.empty(len(nodes), MESSAGE)
+        for name in MESSAGE.names:
+            messages[name] = batch.column(name).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(nodes, prepend=-1 - nodes[0]))
+        ends = (np.append(starts, len(nodes)) * MESSAGE.itemsize).astype("int32")
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(messages)])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[starts]), pa.array(np.maximum.reduceat(messages["a_us"], starts)), packed], ["node_id", "last_us", "messages"])
 
 
 def message_features(
@@ -121,20 +135,18 @@ def message_features(
     last messages of an archived log count.  See :class:`NodeFeatures` for the rest.
 
     Repeated messages are reduced in the tasks that read them, so a sensor stuck in a resend
-    loop sends one message per slot to its state.  Streams of these rows need the RocksDB
+    loop sends one message per slot to its state.  Those tasks also pack the messages of a node
+    that lie close together into one row, as its state keeps them.  Streams of these rows need the RocksDB
     state store; see :func:`sensorcast.session.rocksdb_state`.
     """
-    columns = "node_id long, slot long, rank int, reading double, arrival timestamp, a_us long, a_part int, a_off long"
-
     def timed(df: DataFrame) -> DataFrame:
         key = F.col("key")
         rows = df.select(
-            "node_id", "slot", "rank", "reading", key["arrival"].alias("arrival"), F.unix_micros(key["arrival"]).alias("a_us"),
-            key["partition"].alias("a_part"), key["offset"].alias("a_off"),
+            "node_id", "slot", "rank", "reading", F.unix_micros(key["arrival"]).alias("a_us"), key["partition"].alias("a_part"), key["offset"].alias("a_off")
         )
-        rows = rows.mapInArrow(_first_messages, columns)
+        rows = rows.mapInArrow(_by_node, "node_id long, last_us long, messages binary").select("node_id", F.timestamp_micros("last_us").alias("arrival"), "messages")
         if ends is not None:
-            rows = rows.union(ends.selectExpr(f"{NO_NODE}L", "0L", "0", "0D", "timestamp", "unix_micros(timestamp)", "0", "0L"))
+            rows = rows.union(ends.selectExpr(f"{NO_NODE}L", "timestamp", "X''"))
         return rows.withWatermark("arrival", arrival_delay)
 
     both = timed(speed).unionByName(timed(volume))

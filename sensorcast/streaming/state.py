@@ -25,7 +25,8 @@ STATE_SCHEMA = "speeds array<double>"
 #: The node of rows that only tell how far the topics are complete.
 NO_NODE = -1
 _PAIRS_AT_ONCE = 1 << 17
-_MESSAGE_COLUMNS = ["a_us", "rank", "a_part", "a_off", "slot", "reading"]
+#: A message as the state keeps it: arrival time, measure, partition, offset, slot and reading.
+MESSAGE = np.dtype([("a_us", "<i8"), ("rank", "<i4"), ("a_part", "<i4"), ("a_off", "<i8"), ("slot", "<i8"), ("reading", "<f8")])
 _OUTPUT_COLUMNS = ["node_id", "slot", "speed", "volume", "lag1_speed", "lag6_speed", "rolling_mean_1h_speed"]
 
 
@@ -104,14 +105,14 @@ class NodeFeatures(StatefulProcessor):
     def init(self, handle) -> None:
         self.handle = handle
         self.held = handle.getValueState("held", "last_slot long, speeds array<double>")
-        self.waiting = handle.getListState("waiting", "a_us array<long>, rank array<int>, a_part array<int>, a_off array<long>, slot array<long>, reading array<double>")
+        self.waiting = handle.getListState("waiting", "messages binary")
         self.unpaired = handle.getMapState("unpaired", "slot long", "rank int, reading double, a_us long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         if key[0] != NO_NODE:
-            for part in rows:
-                self.waiting.appendValue(tuple(part[c].tolist() for c in _MESSAGE_COLUMNS))
-                self._wake_after(part["a_us"].min())
+            new = b"".join(messages for part in rows for messages in part["messages"])
+            self.waiting.appendValue((new,))
+            self._wake_after(np.frombuffer(new, MESSAGE)["a_us"].min())
         yield from ()
 
     def _wake_after(self, arrival_us: int) -> None:
@@ -119,17 +120,18 @@ class NodeFeatures(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        waiting = sorted(m for part in self.waiting.get() for m in zip(*part, strict=True))
-        ready = [m for m in waiting if m[0] <= passed]
-        if not ready:
+        waiting = np.frombuffer(b"".join(part[0] for part in self.waiting.get()), MESSAGE)
+        waiting = waiting[np.lexsort([waiting[c] for c in ("a_off", "a_part", "rank", "a_us")])]
+        n_ready = int(np.searchsorted(waiting["a_us"], passed, "right"))
+        if not n_ready:
             return
-        later = waiting[len(ready) :]
-        if later:
-            self.waiting.put([tuple(map(list, zip(*later, strict=True)))])
-            self._wake_after(later[0][0])
+        later = waiting[n_ready:]
+        if len(later):
+            self.waiting.put([(later.tobytes(),)])
+            self._wake_after(later["a_us"][0])
         else:
             self.waiting.clear()
-        rows = self._take(key[0], ready, passed)
+        rows = self._take(key[0], waiting[:n_ready].tolist(), passed)
         if rows:
             yield pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)
 

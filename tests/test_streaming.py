@@ -22,6 +22,7 @@ from sensorcast.spec import FEATURES
 from sensorcast.streaming.jobs import archived_inputs, decoded_forecasts, publish_forecasts, run_available, topic_rows
 from sensorcast.streaming.pipeline import (
     StreamInputs,
+    _by_node,
     _first_messages,
     align_stream,
     decode_stream,
@@ -31,7 +32,7 @@ from sensorcast.streaming.pipeline import (
 )
 from sensorcast.streaming.sinks import started
 from sensorcast.streaming.sources import end_marks, mark_end, replay_files
-from sensorcast.streaming.state import node_state_function
+from sensorcast.streaming.state import MESSAGE, node_state_function
 from sensorcast.tables import Tables
 from tests.helpers import message, utc, write_log, write_static
 from tests.test_messages import generated_logs
@@ -141,6 +142,18 @@ def test_resent_messages_are_reduced_before_the_shuffle():
     assert list(_first_messages(iter([]))) == []
 
 
+def test_messages_reach_the_state_packed_by_node():
+    """Made-up messages of five nodes, read in turn."""
+    n = 1000
+    at = np.arange(n)
+    columns = {"node_id": at % 5, "slot": at // 5 * 300, "rank": np.zeros(n, "int32"), "reading": at + 0.5, "a_us": at * 7, "a_part": np.zeros(n, "int32"), "a_off": at}
+    rows = pa.Table.from_batches(list(_by_node(iter(pa.table(columns).to_batches(max_chunksize=100))))).to_pylist()
+    assert [(r["node_id"], r["last_us"]) for r in rows] == [(i, (n - 5 + i) * 7) for i in range(5)]
+    for r in rows:
+        held = np.frombuffer(r["messages"], MESSAGE)
+        assert (held["a_off"] == np.arange(r["node_id"], n, 5)).all() and (held["reading"] == held["a_off"] + 0.5).all()
+
+
 def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
     """Made-up node that sends its speed only; one slot gets its volume hours later."""
     at = lambda minutes: utc(2025, 3, 10, 6) + dt.timedelta(minutes=minutes)
