@@ -21,6 +21,8 @@ from sensorcast.streaming.sources import ARRIVAL_DELAY
 from sensorcast.streaming.state import MESSAGE, NO_NODE, STATE_OUTPUT, STATE_SCHEMA, NodeFeatures, node_state_function
 
 _MESSAGES_AT_ONCE = 1 << 19
+#: Slots whose messages are paired together.
+_STRETCH = 12
 
 
 def decode_stream(raw: DataFrame, measure: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -44,25 +46,48 @@ def _in_chunks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def align_stream(
-    speed: DataFrame, volume: DataFrame, watermark: str | None = None
-) -> DataFrame:
+def _stretches(messages: DataFrame, reading: str, step_seconds: int) -> DataFrame:
+    """node_id, stretch and ``reading``: for each of the slots of a stretch, the readings of messages
+    that lie close together."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_chunks(batches, _MESSAGES_AT_ONCE):
+            node, step, value = rows.column("node_id").to_numpy(), rows.column("slot").to_numpy() // step_seconds, rows.column("reading").to_numpy()
+            order = np.lexsort([step, node])
+            node, step, value = node[order], step[order], value[order]
+            stretch = step // _STRETCH
+            new = (np.diff(node, prepend=-1 - node[0]) != 0) | (np.diff(stretch, prepend=-1 - stretch[0]) != 0)
+            n = int(new.sum())
+            held = np.bincount((np.cumsum(new) - 1) * _STRETCH + step % _STRETCH, minlength=n * _STRETCH)
+            by_slot = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held)), "int32"), pa.array(value, from_pandas=True))
+            readings = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * _STRETCH, "int32"), by_slot)
+            yield pa.RecordBatch.from_arrays([pa.array(node[new]), pa.array(stretch[new]), readings], ["node_id", "stretch", reading])
+
+    return messages.select("node_id", "slot", "reading").mapInArrow(pack, f"node_id long, stretch long, {reading} array<array<double>>")
+
+
+def align_stream(speed: DataFrame, volume: DataFrame, watermark: str | None = None, step_seconds: int = DEFAULT_SPEC.step_seconds) -> DataFrame:
     """Pair speed and volume messages of equal node and slot (repeats multiply).
 
     Without ``watermark`` join state is kept forever, so a message pairs however late
     it arrives; with one (e.g. "1 hour") state older than the watermark on the slot is
-    dropped.  Output: node_id, slot, event_ts (slot start), speed, volume, s_key, v_key.
+    dropped, a stretch of slots at a time.  Output: node_id, slot, event_ts (slot start), speed, volume.
+
+    The join state has one row for the messages of a node and stretch that are read close
+    together, as it takes far longer to keep and look up each message by itself.
     """
-    s = speed.select("node_id", "slot_ts", "slot", F.col("reading").alias("speed"), F.col("key").alias("s_key"))
-    v = volume.select(
-        F.col("node_id").alias("v_node"), F.col("slot_ts").alias("v_slot_ts"), F.col("reading").alias("volume"),
-        F.col("key").alias("v_key"),
-    )
-    if watermark:
-        s = s.withWatermark("slot_ts", watermark)
-        v = v.withWatermark("v_slot_ts", watermark)
-    j = s.join(v, (F.col("node_id") == F.col("v_node")) & (F.col("slot_ts") == F.col("v_slot_ts")), "inner")
-    return j.select("node_id", "slot", F.col("slot_ts").alias("event_ts"), "speed", "volume", "s_key", "v_key")
+    s, v = _stretches(speed, "speed", step_seconds), _stretches(volume, "volume", step_seconds).withColumnsRenamed({"node_id": "v_node", "stretch": "v_stretch"})
+    seconds = _STRETCH * step_seconds
+    s = s.withColumn("end", F.timestamp_seconds((F.col("stretch") + 1) * seconds))
+    v = v.withColumn("v_end", F.timestamp_seconds((F.col("v_stretch") + 1) * seconds))
+    if watermark:  # counted from the end of a stretch, so no slot is dropped too early
+        s = s.withWatermark("end", f"{watermark} {seconds} seconds")
+        v = v.withWatermark("v_end", f"{watermark} {seconds} seconds")
+    j = s.join(v, (F.col("node_id") == F.col("v_node")) & (F.col("end") == F.col("v_end")), "inner")
+    slots = j.select("node_id", "stretch", F.posexplode(F.arrays_zip("speed", "volume")).alias("at", "both"))
+    slot = (F.col("stretch") * _STRETCH + F.col("at")) * step_seconds
+    speeds = slots.select("node_id", slot.alias("slot"), F.explode("both.speed").alias("speed"), F.col("both.volume").alias("volumes"))
+    return speeds.select("node_id", "slot", F.timestamp_seconds("slot").alias("event_ts"), "speed", F.explode("volumes").alias("volume"))
 
 
 def enrich(pairs: DataFrame, static: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from sensorcast.streaming.pipeline import (
     StreamInputs,
     _by_node,
     _first_messages,
+    _stretches,
     align_stream,
     decode_stream,
     held_state,
@@ -154,6 +155,15 @@ def test_messages_reach_the_state_packed_by_node():
         assert (held["a_off"] == np.arange(r["node_id"], n, 5)).all() and (held["reading"] == held["a_off"] + 0.5).all()
 
 
+def test_messages_are_paired_by_stretches(spark):
+    """Made-up readings of four nodes over two hours, one of them null and one repeated."""
+    sent = spark.range(96).selectExpr("id % 4 AS node_id", "id DIV 4 * 300 AS slot", "IF(id = 5, NULL, CAST(id AS DOUBLE)) AS reading")
+    rows = _stretches(sent.union(sent.where("slot = 600 AND node_id = 3")).coalesce(1), "speed", 300).collect()
+    assert sorted((r.node_id, r.stretch) for r in rows) == [(n, i) for n in range(4) for i in range(2)]
+    held = {(r.node_id, (r.stretch * 12 + at) * 300): v for r in rows for at, v in enumerate(r.speed)}
+    assert held == {(i % 4, i // 4 * 300): [None] if i == 5 else [float(i)] * (2 if i == 11 else 1) for i in range(96)}
+
+
 def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
     """Made-up node that sends its speed only; one slot gets its volume hours later."""
     at = lambda minutes: utc(2025, 3, 10, 6) + dt.timedelta(minutes=minutes)
