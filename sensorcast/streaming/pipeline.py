@@ -20,7 +20,7 @@ from sensorcast.spec import DEFAULT_SPEC, FeatureSpec
 from sensorcast.streaming.sources import ARRIVAL_DELAY
 from sensorcast.streaming.state import MESSAGE, NO_NODE, STATE_OUTPUT, STATE_SCHEMA, NodeFeatures, node_state_function
 
-_MESSAGES_AT_ONCE = 1 << 19
+_MESSAGES_AT_ONCE = 1 << 18
 #: Slots whose messages are paired together.
 _STRETCH = 12
 
@@ -46,6 +46,12 @@ def _in_chunks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _by_place(messages: DataFrame, seconds: int) -> DataFrame:
+    """The messages with those of a node and so many seconds in one task, so that they can be packed
+    however many other nodes report in between."""
+    return messages.repartition("node_id", F.floor(F.col("slot") / seconds))
+
+
 def _stretches(messages: DataFrame, reading: str, step_seconds: int) -> DataFrame:
     """node_id, stretch and ``reading``: for each of the slots of a stretch, the readings of messages
     that lie close together."""
@@ -73,11 +79,12 @@ def align_stream(speed: DataFrame, volume: DataFrame, watermark: str | None = No
     it arrives; with one (e.g. "1 hour") state older than the watermark on the slot is
     dropped, a stretch of slots at a time.  Output: node_id, slot, event_ts (slot start), speed, volume.
 
-    The join state has one row for the messages of a node and stretch that are read close
-    together, as it takes far longer to keep and look up each message by itself.
+    The join state has one row for the messages of a node and stretch that a micro-batch brings,
+    as it takes far longer to keep and look up each message by itself.
     """
-    s, v = _stretches(speed, "speed", step_seconds), _stretches(volume, "volume", step_seconds).withColumnsRenamed({"node_id": "v_node", "stretch": "v_stretch"})
     seconds = _STRETCH * step_seconds
+    s, v = (_stretches(_by_place(m.select("node_id", "slot", "reading"), seconds), c, step_seconds) for m, c in ((speed, "speed"), (volume, "volume")))
+    v = v.withColumnsRenamed({"node_id": "v_node", "stretch": "v_stretch"})
     s = s.withColumn("end", F.timestamp_seconds((F.col("stretch") + 1) * seconds))
     v = v.withColumn("v_end", F.timestamp_seconds((F.col("v_stretch") + 1) * seconds))
     if watermark:  # counted from the end of a stretch, so no slot is dropped too early

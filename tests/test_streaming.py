@@ -164,6 +164,21 @@ def test_messages_are_paired_by_stretches(spark):
     assert held == {(i % 4, i // 4 * 300): [None] if i == 5 else [float(i)] * (2 if i == 11 else 1) for i in range(96)}
 
 
+def test_state_of_pairs_has_a_row_per_node_and_stretch(spark, tmp_path):
+    """Made-up messages of three nodes over an hour, each slot in a file of its own."""
+    at = lambda i: utc(2025, 3, 10, 6) + dt.timedelta(minutes=5 * i)
+    logs = []
+    for measure in ("speed", "volume"):
+        for i in range(12):
+            sent = [message(measure, f"node_{n}", at(i).strftime("%Y-%m-%dT%H:%M:%S"), float(n), at(i), i * 3 + n) for n in range(3)]
+            write_log(spark, str(tmp_path / measure / f"part{i}"), sent)
+        logs.append(decode_stream(replay_files(spark, str(tmp_path / measure / "*")), measure))
+    writer = align_stream(*logs).writeStream.format("noop").option("checkpointLocation", str(tmp_path / "ckpt"))
+    query = started(writer, {"availableNow": True})
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 2 * 3
+
+
 def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
     """Made-up node that sends its speed only; one slot gets its volume hours later."""
     at = lambda minutes: utc(2025, 3, 10, 6) + dt.timedelta(minutes=minutes)
