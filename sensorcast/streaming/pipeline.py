@@ -23,6 +23,8 @@ from sensorcast.streaming.state import MESSAGE, NO_NODE, STATE_OUTPUT, STATE_SCH
 _MESSAGES_AT_ONCE = 1 << 18
 #: Slots whose messages are paired together.
 _STRETCH = 12
+#: Stretches of a node that reach its state together; a sensor in a resend loop has several tasks.
+_STRETCHES_AT_ONCE = 6
 
 
 def decode_stream(raw: DataFrame, measure: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
@@ -151,6 +153,12 @@ def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(nodes[starts]), pa.array(np.maximum.reduceat(messages["a_us"], starts)), packed], ["node_id", "last_us", "messages"])
 
 
+def _packed(messages: DataFrame, seconds: int) -> DataFrame:
+    """node_id, arrival of the last one and messages: a row for those of a node and so many seconds at most."""
+    rows = _by_place(messages, seconds).mapInArrow(_by_node, "node_id long, last_us long, messages binary")
+    return rows.select("node_id", F.timestamp_micros("last_us").alias("arrival"), "messages")
+
+
 def message_features(
     speed: DataFrame,
     volume: DataFrame,
@@ -166,17 +174,17 @@ def message_features(
     times (column ``timestamp``) up to which both topics are known to be complete; it lets the
     last messages of an archived log count.  See :class:`NodeFeatures` for the rest.
 
-    Repeated messages are reduced in the tasks that read them, so a sensor stuck in a resend
-    loop sends one message per slot to its state.  Those tasks also pack the messages of a node
-    that lie close together into one row, as its state keeps them.  Streams of these rows need the RocksDB
-    state store; see :func:`sensorcast.session.rocksdb_state`.
+    The messages of a node and some hours meet in one task first.  There repeated ones are reduced,
+    so a sensor stuck in a resend loop sends one message per slot to its state, and the rest is packed
+    into one row, as the state keeps it.  Streams of these rows need the RocksDB state store; see
+    :func:`sensorcast.session.rocksdb_state`.
     """
     def timed(df: DataFrame) -> DataFrame:
         key = F.col("key")
         rows = df.select(
             "node_id", "slot", "rank", "reading", F.unix_micros(key["arrival"]).alias("a_us"), key["partition"].alias("a_part"), key["offset"].alias("a_off")
         )
-        rows = rows.mapInArrow(_by_node, "node_id long, last_us long, messages binary").select("node_id", F.timestamp_micros("last_us").alias("arrival"), "messages")
+        rows = _packed(rows, _STRETCHES_AT_ONCE * _STRETCH * spec.step_seconds)
         if ends is not None:
             rows = rows.union(ends.selectExpr(f"{NO_NODE}L", "timestamp", "X''"))
         return rows.withWatermark("arrival", arrival_delay)

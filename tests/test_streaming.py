@@ -24,6 +24,7 @@ from sensorcast.streaming.pipeline import (
     StreamInputs,
     _by_node,
     _first_messages,
+    _packed,
     _stretches,
     align_stream,
     decode_stream,
@@ -179,6 +180,15 @@ def test_state_of_pairs_has_a_row_per_node_and_stretch(spark, tmp_path):
     assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 2 * 3
 
 
+def test_messages_from_many_tasks_are_packed_together(spark):
+    """Made-up messages of two nodes over six hours, read by eight tasks."""
+    sent = spark.range(0, 144, 1, 8).selectExpr(
+        "id % 2 AS node_id", "id DIV 2 * 300 AS slot", "0 AS rank", "1.5D AS reading", "id AS a_us", "0 AS a_part", "id AS a_off"
+    )
+    rows = _packed(sent, 6 * 3600).collect()
+    assert sorted((r.node_id, len(r.messages) // MESSAGE.itemsize) for r in rows) == [(0, 72), (1, 72)]
+
+
 def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
     """Made-up node that sends its speed only; one slot gets its volume hours later."""
     at = lambda minutes: utc(2025, 3, 10, 6) + dt.timedelta(minutes=minutes)
