@@ -35,14 +35,6 @@ def _known(value: float | None) -> float | None:
     return None if value is None or value != value else float(value)
 
 
-def _feature_row(node: int, slot: int, speed: float | None, volume: float | None, held: list, spec: FeatureSpec) -> tuple | None:
-    """The features of a reading after the ``held`` speeds, newest first; None if they are too few."""
-    if len(held) < spec.window:
-        return None
-    mean = None if None in held else sum(held) / spec.window
-    return (node, slot, speed, volume, held[spec.short_lag - 1], held[spec.long_lag - 1], mean)
-
-
 def _exact_sum(parts: list[np.ndarray]) -> np.ndarray:
     """The sum of arrays, rounded as ``sum`` rounds single floats: what each step loses is added last."""
     total, lost = np.zeros(len(parts[0])), np.zeros(len(parts[0]))
@@ -54,6 +46,23 @@ def _exact_sum(parts: list[np.ndarray]) -> np.ndarray:
         return np.where(np.isfinite(lost), total + lost, total)
 
 
+def _features(node: int, slots: np.ndarray, speeds: np.ndarray, volumes: np.ndarray, held: np.ndarray, spec: FeatureSpec) -> tuple[pd.DataFrame, np.ndarray]:
+    """The features of a node's readings, as far as enough speeds come before them, and the speeds
+    held after them.  ``held`` are those from before, oldest first; NaN stands for null."""
+    speed = np.concatenate([held, speeds])
+    first = min(max(spec.window, len(held)), len(speed))
+    rows = slice(first - len(held), None)
+    before = lambda lag: speed[first - lag : len(speed) - lag] if first < len(speed) else speed[:0]
+    mean = _exact_sum([before(lag) for lag in range(1, spec.window + 1)]) / spec.window
+    columns = (node, slots[rows], speeds[rows], volumes[rows], before(spec.short_lag), before(spec.long_lag), mean)
+    return pd.DataFrame(dict(zip(_OUTPUT_COLUMNS, columns, strict=True))), speed[-spec.window :]
+
+
+def _as_held(speeds: list | None) -> np.ndarray:
+    """Stored speeds, newest first, as :func:`_features` takes them."""
+    return np.array([np.nan if v is None else v for v in speeds or []], "float64")[::-1]
+
+
 def node_state_function(spec: FeatureSpec = DEFAULT_SPEC):
     """The function for ``groupBy("node_id").applyInPandasWithState`` over paired readings.
 
@@ -66,18 +75,12 @@ def node_state_function(spec: FeatureSpec = DEFAULT_SPEC):
         slots, speeds, volumes = (np.concatenate([p[i] for p in parts]) for i in range(3))
         del parts
         order = np.argsort(slots, kind="stable")
-        held = np.array([np.nan if v is None else v for v in (state.get[0] or [])] if state.exists else [], "float64")[::-1]
+        held = _as_held(state.get[0] if state.exists else None)
         for start in range(0, len(order), _PAIRS_AT_ONCE):
             now = order[start : start + _PAIRS_AT_ONCE]
-            speed = np.concatenate([held, speeds[now]])
-            first = max(spec.window, len(held))
-            before = lambda lag: speed[first - lag : len(speed) - lag]
-            if first < len(speed):
-                rows = now[first - len(held) :]
-                mean = _exact_sum([before(lag) for lag in range(1, spec.window + 1)]) / spec.window
-                columns = (key[0], slots[rows], speed[first:], volumes[rows], before(spec.short_lag), before(spec.long_lag), mean)
-                yield pd.DataFrame(dict(zip(_OUTPUT_COLUMNS, columns, strict=True)))
-            held = speed[-spec.window :]
+            rows, held = _features(key[0], slots[now], speeds[now], volumes[now], held, spec)
+            if len(rows):
+                yield rows
         state.update(([_known(v) for v in held[::-1].tolist()],))
 
     return step
@@ -131,37 +134,51 @@ class NodeFeatures(StatefulProcessor):
             self._wake_after(later["a_us"][0])
         else:
             self.waiting.clear()
-        rows = self._take(key[0], waiting[:n_ready].tolist(), passed)
-        if rows:
-            yield pd.DataFrame(rows, columns=_OUTPUT_COLUMNS)
+        rows = self._take(key[0], waiting[:n_ready], passed)
+        if len(rows):
+            yield rows
+
+    def _take(self, node: int, messages: np.ndarray, passed: int) -> pd.DataFrame:
+        """The feature rows of messages in arrival order, whose effect the state then has.
 
-    def _take(self, node: int, messages: list[tuple], passed: int) -> list[tuple]:
-        last_slot, speeds = self.held.get() if self.held.exists() else (None, [])
-        held = [_known(v) for v in speeds]
+        The first messages of both measures for a slot make its pair, at the place of the later one.
+        It is taken if its slot is later than those of all pairs before it.
+        """
+        last_slot, speeds = self.held.get() or (None, None)
         stored = {slot[0]: tuple(first) for slot, first in self.unpaired.iterator()}
-        open_ = dict(stored)
-        out, before = [], last_slot
-        for a_us, rank, _, _, slot, reading in messages:
-            if last_slot is not None and slot <= last_slot:
-                continue
-            other = open_.get(slot)
-            if other is None:
-                open_[slot] = (rank, _known(reading), a_us)
-            elif other[0] != rank:
-                speed, volume = (_known(reading), _known(other[1])) if rank == 0 else (_known(other[1]), _known(reading))
-                out.append(_feature_row(node, slot, speed, volume, held, self.spec))
-                held = [speed, *held][: self.spec.window]
-                last_slot = slot
-        if last_slot != before:
-            self.held.update((last_slot, held))
-        oldest = None if self.keep_us is None else passed - self.keep_us
-        for slot, first in open_.items():
-            wanted = (last_slot is None or slot > last_slot) and (oldest is None or first[2] > oldest)
-            if wanted and slot not in stored:
-                self.unpaired.updateValue((slot,), first)
-            elif not wanted and slot in stored:
-                self.unpaired.removeKey((slot,))
-        return [row for row in out if row]
+        if stored:
+            kept = np.zeros(len(stored), MESSAGE)
+            kept["slot"] = list(stored)
+            for name, values in zip(("rank", "reading", "a_us"), zip(*stored.values(), strict=True), strict=True):
+                kept[name] = np.array(values, MESSAGE[name])
+            messages = np.concatenate([kept, messages])
+        if last_slot is not None:
+            messages = messages[messages["slot"] > last_slot]
+        slot, rank = messages["slot"], messages["rank"]
+        order = np.lexsort([rank, slot])
+        first = order[(np.diff(slot[order], prepend=0) != 0) | (np.diff(rank[order], prepend=-1) != 0)]
+        both = np.flatnonzero(np.diff(slot[first]) == 0)
+        speed, volume = first[both], first[both + 1]
+        by_time = np.argsort(np.maximum(speed, volume))
+        speed, volume = speed[by_time], volume[by_time]
+        newest = np.maximum.accumulate(slot[speed])
+        taken = np.diff(newest, prepend=newest[:1] - 1) > 0
+        speed, volume = speed[taken], volume[taken]
+        reading = messages["reading"]
+        rows, held = _features(node, slot[speed], reading[speed], reading[volume], _as_held(speeds), self.spec)
+        if len(speed):
+            last_slot = int(slot[speed[-1]])
+            self.held.update((last_slot, [_known(v) for v in held[::-1].tolist()]))
+            first = first[slot[first] > last_slot]
+        if self.keep_us is not None:
+            first = first[messages["a_us"][first] > passed - self.keep_us]
+        wanted = {m["slot"].item(): m for m in messages[first]}
+        for at, m in wanted.items():
+            if at not in stored:
+                self.unpaired.updateValue((at,), (m["rank"].item(), _known(m["reading"].item()), m["a_us"].item()))
+        for at in stored.keys() - wanted.keys():
+            self.unpaired.removeKey((at,))
+        return rows
 
     def close(self) -> None:
         pass

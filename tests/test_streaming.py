@@ -34,7 +34,7 @@ from sensorcast.streaming.pipeline import (
 )
 from sensorcast.streaming.sinks import started
 from sensorcast.streaming.sources import end_marks, mark_end, replay_files
-from sensorcast.streaming.state import MESSAGE, node_state_function
+from sensorcast.streaming.state import MESSAGE, NodeFeatures, node_state_function
 from sensorcast.tables import Tables
 from tests.helpers import message, utc, write_log, write_static
 from tests.test_messages import generated_logs
@@ -189,6 +189,23 @@ def test_messages_from_many_tasks_are_packed_together(spark):
     assert sorted((r.node_id, len(r.messages) // MESSAGE.itemsize) for r in rows) == [(0, 72), (1, 72)]
 
 
+def test_many_messages_of_one_node_take_little_memory():
+    """Made-up node whose messages have waited for very long."""
+    n = 100_000
+    sent = np.zeros(2 * n, MESSAGE)
+    sent["slot"], sent["rank"], sent["a_us"] = np.repeat(np.arange(n), 2) * 300, np.arange(2 * n) % 2, np.arange(2 * n)
+    sent["reading"] = sent["slot"] // 300 + 0.5
+    left, node = [], NodeFeatures()
+    node.held = SimpleNamespace(exists=lambda: False, get=lambda: None, update=left.append)
+    node.unpaired = SimpleNamespace(iterator=lambda: iter(()))
+    tracemalloc.start()
+    rows = node._take(5, sent, 2 * n)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(rows) == n - 12 and left == [((n - 1) * 300, [n - 0.5 - i for i in range(12)])]
+    assert most < 400 * n
+
+
 def test_slots_without_a_partner_are_forgotten(spark, tmp_path):
     """Made-up node that sends its speed only; one slot gets its volume hours later."""
     at = lambda minutes: utc(2025, 3, 10, 6) + dt.timedelta(minutes=minutes)
